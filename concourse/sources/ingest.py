@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from concourse.functions.parse import (digits_to_int, digits_to_int_fails, strict_timestamp,
                                        strict_timestamp_fails)
-from concourse.sources.schemas import AIRPORT_TABLES, COUNTER_TYPES
 from pyspark.sql import types as T
 
+from concourse.sources.schemas import AIRPORT_TABLES, COUNTER_TYPES
+
 
 def fill_defaults(rows: DataFrame, table: str) -> DataFrame:
     """Add each declared column the rows omit, with its declared default.
@@ -41,11 +42,15 @@ def coerce_passenger_rows(customers: DataFrame) -> DataFrame:
         "customer_id_number",
         digits_to_int("customer_phone").alias("customer_phone"),
         strict_timestamp("date_time_entry").alias("date_time_entry"),
-        (digits_to_int_fails("customer_phone") | strict_timestamp_fails("date_time_entry"))
-        .alias("rejected"),
+        passenger_text_fails().alias("rejected"),
     )
 
 
+def passenger_text_fails():
+    """True for a passenger row whose phone or entry time text does not convert."""
+    return digits_to_int_fails("customer_phone") | strict_timestamp_fails("date_time_entry")
+
+
 def typed_customers(customers: DataFrame) -> DataFrame:
     """Customers with phone and entry time in their declared types, in declared order."""
     return customers.withColumns({
