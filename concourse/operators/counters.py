@@ -44,7 +44,7 @@ def passengers_per_departure(db: Mapping[str, DataFrame]) -> DataFrame:
 def with_passenger_counter(db: Mapping[str, DataFrame]) -> DataFrame:
     """Departures as stored plus a freshly recounted customers_in_airport."""
     per_dep = bookings_per_departure(db["flight_details"], db["customers"])
-    departures = db["secondary_flight_details"]
+    departures = db["secondary_flight_details"].drop("customers_in_airport")
     return (departures.join(per_dep, "general_flight_num", "left")
             .select(*departures.columns,
                     F.coalesce(F.col("n"), F.lit(0)).cast("int").alias("customers_in_airport")))
@@ -58,7 +58,7 @@ def hangars_per_code(hangars: DataFrame) -> DataFrame:
 
 def with_hangar_counter(db: Mapping[str, DataFrame]) -> DataFrame:
     """Airlines as stored plus a freshly recounted number_of_hangars_leased."""
-    airline = db["airline"]
+    airline = db["airline"].drop("number_of_hangars_leased")
     counts = hangars_per_code(db["hangars"])
     return (airline.join(counts, airline["name_abbr"] == counts["airline_name_abbr"], "left")
             .select(*[airline[c] for c in airline.columns],
