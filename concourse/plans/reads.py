@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from concourse.operators import approx, counters, itineraries, reports
+from concourse.operators import approx, counters, entitlements, itineraries, reports
 from concourse.sources.ingest import fill_defaults
 from concourse.sources.tables import Tables, scan_table
 
@@ -170,3 +170,11 @@ def approx_distinct_users_per_object(spark: SparkSession, path: str) -> DataFram
 
 def approx_entry_lead_time_quantiles(spark: SparkSession, path: str) -> DataFrame:
     return approx.entry_lead_time_quantiles(_db(spark, path))
+
+
+def effective_privileges(spark: SparkSession, path: str) -> DataFrame:
+    return entitlements.effective_privileges(_db(spark, path))
+
+
+def audit_access(spark: SparkSession, path: str) -> DataFrame:
+    return entitlements.audit_access(_db(spark, path))
