@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from concourse.functions.parse import strict_timestamp
+from concourse.functions.time import wall_seconds
 
 # Relative standard deviation of the distinct-count sketch; 5 sigma stays within 5%.
 DISTINCT_RSD = 0.01
@@ -45,7 +46,7 @@ def entry_lead_time_quantiles(db: Mapping[str, DataFrame]) -> DataFrame:
                .where(F.col("entry").isNotNull()))
     lead = (entries.join(flights, "primary_flight_num")
             .select("terminal_number",
-                    (F.timestamp_diff("SECOND", F.col("entry"), F.col("take_off_time")) / 3600.0)
+                    ((wall_seconds("take_off_time") - wall_seconds("entry")) / 3600.0)
                     .alias("lead_hours")))
     q = F.percentile_approx("lead_hours", [0.5, 0.9], QUANTILE_ACCURACY)
     return (lead.groupBy("terminal_number")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from concourse.operators.counters import bookings_per_departure, bookings_per_flight, passengers_per_departure
-from concourse.session import bounded_broadcast
+from concourse.functions.time import wall_seconds
 
 DEPARTURE_COLUMNS = ["general_flight_num", "next_destination", "terminal_number", "gate_number",
                      "boarding_time_start", "boarding_time_end", "take_off_time"]
@@ -175,8 +175,7 @@ def boarding_window_anomalies(db: Mapping[str, DataFrame]) -> DataFrame:
 
 def _bucket(ts, seconds: int):
     """Index of the fixed ``seconds``-long bucket holding a zone-less timestamp."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.floor(F.timestamp_diff("SECOND", epoch, ts) / seconds).cast("long")
+    return F.floor(wall_seconds(ts) / seconds).cast("long")
 
 
 def gate_conflicts(db: Mapping[str, DataFrame], bucket_hours: int = 4) -> DataFrame:
