@@ -189,18 +189,22 @@ def apply_take_off_winners(departures: DataFrame, winners: DataFrame) -> DataFra
             .select(*departures.columns))
 
 
+def _known_refs(changes: DataFrame, refs: DataFrame) -> DataFrame:
+    """Keep changes whose ref_key is NULL or one of ``refs`` (binary), in one join."""
+    marked = refs.select(F.col(refs.columns[0]).alias("ref_key")).where(F.col("ref_key").isNotNull()) \
+        .distinct().withColumn("_known", F.lit(True))
+    return (changes.join(marked, "ref_key", "left")
+            .where(F.col("ref_key").isNull() | F.col("_known").isNotNull()).drop("_known"))
+
+
 def _valid_flight_ref(db: Mapping[str, DataFrame], changes: DataFrame) -> DataFrame:
     """Keep changes whose ref_key is NULL or an existing flight number (binary)."""
-    flights = db[FLIGHTS].select(F.col("primary_flight_num").alias("ref_key")).distinct()
-    known = changes.join(flights, "ref_key", "left_semi")
-    return known.unionByName(changes.where(F.col("ref_key").isNull()))
+    return _known_refs(changes, db[FLIGHTS].select("primary_flight_num"))
 
 
 def _valid_airline_ref(db: Mapping[str, DataFrame], changes: DataFrame) -> DataFrame:
-    codes = bounded_broadcast(db["airline"].select(F.col("name_abbr").alias("ref_key"))
-                              .where(F.col("ref_key").isNotNull()).distinct())
-    known = changes.join(codes, "ref_key", "left_semi")
-    return known.unionByName(changes.where(F.col("ref_key").isNull()))
+    """Keep changes whose ref_key is NULL or an existing airline code (binary)."""
+    return _known_refs(changes, bounded_broadcast(db["airline"].select("name_abbr")))
 
 
 def update_rows(db: Mapping[str, DataFrame]) -> DataFrame:
@@ -225,10 +229,11 @@ def added_passengers(db: Mapping[str, DataFrame]) -> DataFrame:
     first = (fresh.groupBy("row_key").agg(F.min(F.struct("seq", "ref_key")).alias("w"))
              .select(F.col("row_key").alias("customer_id_number"),
                      F.col("w.ref_key").alias("primary_flight_num"), F.col("w.seq").alias("seq")))
-    return _customers_shape(db, first)
+    return customers_rows(db, first)
 
 
-def _customers_shape(db: Mapping[str, DataFrame], rows: DataFrame) -> DataFrame:
+def customers_rows(db: Mapping[str, DataFrame], rows: DataFrame) -> DataFrame:
+    """Passenger rows with only id and flight known, other columns NULL, in table order."""
     columns = db[CUSTOMERS].columns
     return rows.select(*[F.col(c) if c in ("customer_id_number", "primary_flight_num")
                          else F.lit(None).cast("string").alias(c) for c in columns])
@@ -325,7 +330,7 @@ def apply_passenger_changes(db: Mapping[str, DataFrame]) -> DataFrame:
              .unionByName(changes.where(F.col("op") == "delete")))
     events = valid.select(F.col("row_key").alias("key"), "seq", "op", "ref_key")
     kept, fresh = _apply_keyed(db[CUSTOMERS], "customer_id_number", "primary_flight_num", events)
-    return kept.unionByName(_customers_shape(db, fresh))
+    return kept.unionByName(customers_rows(db, fresh))
 
 
 def apply_hangar_changes(db: Mapping[str, DataFrame]) -> DataFrame:

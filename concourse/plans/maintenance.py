@@ -60,9 +60,14 @@ def load_airport_tables(spark: SparkSession, path: str, out_dir: str | None = No
     """
     tagged = load.validate_tables(_db(spark, path))
     loaded = {n: t.where(F.size("rules") == 0).drop("rules") for n, t in tagged.items()}
-    typed = {n: load.typed(df, AIRPORT_TABLES[n]) for n, df in loaded.items()}
-    typed["secondary_flight_details"] = counters.with_passenger_counter(typed)
-    typed["airline"] = counters.with_hangar_counter(typed)
+    typed = {n: load.typed(df, AIRPORT_TABLES[n]) for n, df in loaded.items()
+             if n not in ("secondary_flight_details", "airline")}
+    departures = load.typed(loaded["secondary_flight_details"], AIRPORT_TABLES["secondary_flight_details"])
+    airline = load.typed(loaded["airline"], AIRPORT_TABLES["airline"])
+    typed["secondary_flight_details"] = lambda w: counters.with_passenger_counter(
+        {"secondary_flight_details": departures, "flight_details": w["flight_details"],
+         "customers": w["customers"]})
+    typed["airline"] = lambda w: counters.with_hangar_counter({"airline": airline, "hangars": w["hangars"]})
     quarantine = {f"quarantine_{n}": t.where(F.size("rules") > 0) for n, t in tagged.items()}
     root = job_dir(spark, "load_airport_tables", out_dir)
     run = publish.write_table_set(spark, {**typed, **quarantine}, root)
@@ -99,9 +104,13 @@ def refresh_counters(spark: SparkSession, path: str, out_dir: str | None = None)
 
 
 def _write_chain(spark, kept: dict, job: str, out_dir: str | None) -> str:
-    """Write the three chained tables (departures with recounted counters) together."""
-    tables = dict(kept)
-    tables["secondary_flight_details"] = counters.with_passenger_counter(kept)
+    """Write the three chained tables together, departures last with counters recounted
+    from the written flights and passengers."""
+    tables = {n: df for n, df in kept.items() if n != "secondary_flight_details"}
+    departures = kept["secondary_flight_details"]
+    tables["secondary_flight_details"] = lambda w: counters.with_passenger_counter(
+        {"secondary_flight_details": departures, "flight_details": w["flight_details"],
+         "customers": w["customers"]})
     return publish.write_table_set(spark, tables, job_dir(spark, job, out_dir))
 
 
@@ -144,10 +153,11 @@ def apply_take_off_changes(spark: SparkSession, path: str, out_dir: str | None =
 
 
 def _write_customers(spark, db, customers: DataFrame, job: str, out_dir: str | None) -> str:
-    changed = db.replace(customers=customers)
+    """Write changed passengers, then departures recounted from the written passengers."""
     return publish.write_table_set(spark, {
         "customers": customers,
-        "secondary_flight_details": counters.with_passenger_counter(changed)},
+        "secondary_flight_details": lambda w: counters.with_passenger_counter(
+            db.replace(customers=w["customers"]))},
         job_dir(spark, job, out_dir))
 
 
@@ -182,11 +192,11 @@ def remove_passengers(spark: SparkSession, path: str, out_dir: str | None = None
 
 
 def _write_hangars(spark, db, hangars: DataFrame, job: str, out_dir: str | None) -> str:
-    changed = db.replace(hangars=hangars)
+    """Write changed hangars, then airlines and counters recounted from the written hangars."""
     return publish.write_table_set(spark, {
         "hangars": hangars,
-        "airline": counters.with_hangar_counter(changed),
-        "hangar_counters": counters.hangar_counter_by_code(db["airline"], hangars)},
+        "airline": lambda w: counters.with_hangar_counter(db.replace(hangars=w["hangars"])),
+        "hangar_counters": lambda w: counters.hangar_counter_by_code(db["airline"], w["hangars"])},
         job_dir(spark, job, out_dir))
 
 
@@ -228,7 +238,7 @@ def insert_passenger_rows(spark: SparkSession, path: str, out_dir: str | None =
     inserts = (mutations.changes_for(db["change_log"], "customers", ("insert",))
                .withColumn("batch_date", F.to_date("change_time")))
     added = inserts.join(F.broadcast(result.where("accepted").select("batch_date")), "batch_date", "left_semi")
-    new_rows = mutations._customers_shape(db, added.select(F.col("row_key").alias("customer_id_number"),
+    new_rows = mutations.customers_rows(db, added.select(F.col("row_key").alias("customer_id_number"),
                                                            F.col("ref_key").alias("primary_flight_num")))
     base = counters.passengers_per_departure(db)
     per_batch = (added.join(db["flight_details"].select("primary_flight_num", "general_flight_num"),

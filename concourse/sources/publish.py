@@ -11,7 +11,7 @@ for a single writer, without a table format).
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,16 +20,25 @@ from concourse.session import new_run_id
 from concourse.sources.tables import Tables
 
 
-def write_table_set(spark: SparkSession, tables: Mapping[str, DataFrame], root: str,
+def write_table_set(spark: SparkSession, tables: Mapping[str, DataFrame | Callable], root: str,
                     partition_by: Mapping[str, list[str]] | None = None) -> str:
-    """Write every table into a new run folder under ``root``, then commit the run."""
+    """Write every table into a new run folder under ``root``, then commit the run.
+
+    A table may be given as a function of the tables written before it (read back
+    from the run folder), so a derived table such as a recounted counter is computed
+    from persisted rows instead of recomputing their whole plan.
+    """
     root = root.rstrip("/")
     run = new_run_id()
+    written: dict[str, DataFrame] = {}
     for name, df in tables.items():
+        if callable(df):
+            df = df(written)
         writer = df.write.mode("errorifexists")
         if partition_by and name in partition_by:
             writer = writer.partitionBy(*partition_by[name])
         writer.parquet(f"{root}/{run}/{name}")
+        written[name] = spark.read.parquet(f"{root}/{run}/{name}")
     record = spark.createDataFrame(
         [(run, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), ",".join(tables))],
         "run string, committed_at timestamp_ntz, tables string")
