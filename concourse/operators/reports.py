@@ -110,12 +110,16 @@ def airline_activity_report(db: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def staff_coverage_matrix(db: Mapping[str, DataFrame]) -> DataFrame:
-    """Distinct staff per (terminal_number, job_type) among known employees."""
+    """Distinct staff per (terminal_number, job_type) among known employees.
+
+    Both sides are made distinct first, so each (employee, terminal, job) occurs once
+    and a plain count per group is the number of distinct employees.
+    """
     assignments = db["staff_terminal"].select("employee_id", "terminal_number").distinct()
     jobs = db["staff"].select("employee_id", "job_type").distinct()
     return (assignments.join(jobs, "employee_id")
             .groupBy("terminal_number", "job_type")
-            .agg(F.count_distinct("employee_id").alias("distinct_staff")))
+            .agg(F.count(F.lit(1)).alias("distinct_staff")))
 
 
 def lounge_demand(db: Mapping[str, DataFrame]) -> DataFrame:
