@@ -24,22 +24,19 @@ def _col(c: Column | str) -> Column:
 def strict_timestamp(c: Column | str) -> Column:
     """'YYYY-MM-DD HH:MM:SS' or 'YYYY-MM-DD' (midnight) naming a real date and time.
 
-    Built from the matched parts with ``try_make_timestamp_ntz``, so impossible
-    dates such as 2026-04-31 give NULL and no time zone is involved.
+    One pattern check fixes the shape; the fields then sit at fixed positions and
+    are assembled with ``try_make_timestamp_ntz``, so impossible dates such as
+    2026-04-31 give NULL and no time zone is involved.
     """
     c = _col(c)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, DATETIME_PATTERN, i)
+    def field(start: int, length: int) -> Column:
+        return F.substring(c, start, length).cast("int")
 
-    def clock(i: int) -> Column:
-        return F.when(part(i) == "", F.lit(0)).otherwise(part(i).cast("int"))
-
-    return F.when(
-        c.rlike(DATETIME_PATTERN),
-        F.try_make_timestamp_ntz(part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-                                 clock(4), clock(5), clock(6)),
-    )
+    has_clock = F.length(c) == 19
+    clock = [F.when(has_clock, field(start, 2)).otherwise(F.lit(0)) for start in (12, 15, 18)]
+    return F.when(c.rlike(DATETIME_PATTERN),
+                  F.try_make_timestamp_ntz(field(1, 4), field(6, 2), field(9, 2), *clock))
 
 
 def strict_timestamp_fails(c: Column | str) -> Column:
@@ -47,10 +44,16 @@ def strict_timestamp_fails(c: Column | str) -> Column:
     return c.isNotNull() & strict_timestamp(c).isNull()
 
 
+def _without_leading_zeros(digits: Column) -> Column:
+    """Digit text without leading zeros ('0' when it is all zeros)."""
+    trimmed = F.ltrim(digits, F.lit("0"))
+    return F.when(trimmed == "", F.lit("0")).otherwise(trimmed)
+
+
 def digits_to_int(c: Column | str) -> Column:
     """Only ASCII digits (leading zeros allowed), at most 2147483647, as int."""
     c = _col(c)
-    significant = F.regexp_replace(c, r"^0+(?=[0-9])", "")
+    significant = _without_leading_zeros(c)
     as_long = F.when(c.rlike(DIGITS_PATTERN) & (F.length(significant) <= 10),
                      significant.cast("long"))
     return F.when(as_long <= INT_MAX, as_long.cast("int"))
@@ -65,7 +68,7 @@ def signed_int(c: Column | str) -> Column:
     """An optional minus sign and ASCII digits within int range, as int; no spaces."""
     c = _col(c)
     sign = F.when(c.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
-    digits = F.regexp_replace(F.regexp_replace(c, r"^-", ""), r"^0+(?=[0-9])", "")
+    digits = _without_leading_zeros(F.regexp_replace(c, r"^-", ""))
     as_long = F.when(c.rlike(SIGNED_DIGITS_PATTERN) & (F.length(digits) <= 10),
                      digits.cast("long") * sign)
     return F.when(as_long.between(INT_MIN, INT_MAX), as_long.cast("int"))
