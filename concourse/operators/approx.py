@@ -18,8 +18,9 @@ from concourse.functions.time import wall_seconds
 
 # Relative standard deviation of the distinct-count sketch; 5 sigma stays within 5%.
 DISTINCT_RSD = 0.01
-# Quantile summary accuracy; the rank error is at most 1/accuracy of the group size.
-QUANTILE_ACCURACY = 10_000
+# Quantile summary accuracy; the rank error is at most 1/accuracy of the group size
+# (0.1%, a tenth of the 1% allowed), and the summary's memory grows with it.
+QUANTILE_ACCURACY = 1_000
 
 
 def distinct_passengers_per_nationality(db: Mapping[str, DataFrame]) -> DataFrame:

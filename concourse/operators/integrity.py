@@ -126,9 +126,15 @@ def check_foreign_keys(db: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def integrity_report(db: Mapping[str, DataFrame]) -> DataFrame:
-    """Every violation of every declared rule, in one table; nothing de-duplicated."""
-    return _union([check_primary_keys(db), check_unique(db), check_not_null(db),
-                   check_foreign_keys(db), check_domains(db)])
+    """Every violation of every declared rule, in one table; nothing de-duplicated.
+
+    Required-value and type-limit rules are evaluated in one pass per table; they
+    carry different rule names, so the rows equal those of the separate checks.
+    """
+    flagged = [_flagged(db[spec.name], spec,
+                        [("not_null", c, F.col(c).isNull()) for c in spec.required] + domain_flags(spec))
+               for spec in AIRPORT_TABLES.values()]
+    return _union([check_primary_keys(db), check_unique(db), check_foreign_keys(db), *flagged])
 
 
 def _key_sql(spec: TableSpec) -> str:

@@ -12,6 +12,7 @@ key, so one very common key does not end up in a single task.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,12 +42,10 @@ def tag_rows(df: DataFrame, spec: TableSpec, loaded: Mapping[str, DataFrame]) ->
     tagged = df.join(_repeated(df, key).withColumnRenamed("_repeated", "_dup_key"), key, "left")
     marks = [F.when(any_null(key), F.lit("null_key:" + ",".join(key))),
              F.when(F.col("_dup_key"), F.lit("duplicate_key:" + ",".join(key)))]
-    helper = ["_dup_key"]
     for column in spec.unique:
         flag = f"_dup_{column}"
         tagged = tagged.join(_repeated(df, [column]).withColumnRenamed("_repeated", flag), column, "left")
         marks.append(F.when(F.col(flag), F.lit(f"duplicate_unique:{column}")))
-        helper.append(flag)
     marks += [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in spec.required]
     marks += [F.when(cond, F.lit(f"{rule}:{col}")) for rule, col, cond in domain_flags(spec)]
     for i, fk in enumerate(spec.foreign_keys):
@@ -56,7 +55,6 @@ def tag_rows(df: DataFrame, spec: TableSpec, loaded: Mapping[str, DataFrame]) ->
                    .withColumn(flag, F.lit(True)))
         tagged = tagged.join(parents, tagged[fk.column] == parents[flag + "_k"], "left").drop(flag + "_k")
         marks.append(F.when(F.col(fk.column).isNotNull() & F.col(flag).isNull(), F.lit(f"orphan:{fk.column}")))
-        helper.append(flag)
     return (tagged.withColumn("rules", F.array_compact(F.array(*marks)))
             .select(*df.columns, "rules"))
 
@@ -73,10 +71,13 @@ def validate_tables(db: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     loaded: dict[str, DataFrame] = {}
     tagged: dict[str, DataFrame] = {}
     for level in LOAD_ORDER:
+        plans = {name: tag_rows(db[name], AIRPORT_TABLES[name], loaded) for name in level}
+        # Tables of one level depend only on earlier levels: checkpoint them together.
+        with ThreadPoolExecutor(max_workers=len(plans)) as pool:
+            done = dict(zip(plans, pool.map(checkpointed, plans.values())))
         for name in level:
-            t = checkpointed(tag_rows(db[name], AIRPORT_TABLES[name], loaded))
-            tagged[name] = t
-            loaded[name] = t.where(F.size("rules") == 0).drop("rules")
+            tagged[name] = done[name]
+            loaded[name] = done[name].where(F.size("rules") == 0).drop("rules")
     return tagged
 
 

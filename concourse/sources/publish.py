@@ -12,11 +12,15 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concourse.session import new_run_id
+
+# Independent tables of one commit written at the same time.
+PARALLEL_WRITES = 4
 from concourse.sources.tables import Tables
 
 
@@ -24,21 +28,33 @@ def write_table_set(spark: SparkSession, tables: Mapping[str, DataFrame | Callab
                     partition_by: Mapping[str, list[str]] | None = None) -> str:
     """Write every table into a new run folder under ``root``, then commit the run.
 
-    A table may be given as a function of the tables written before it (read back
+    A table may be given as a function of the tables given as frames (read back
     from the run folder), so a derived table such as a recounted counter is computed
-    from persisted rows instead of recomputing their whole plan.
+    from persisted rows instead of recomputing their whole plan; such functions run
+    in order after all frames are written.
     """
     root = root.rstrip("/")
     run = new_run_id()
     written: dict[str, DataFrame] = {}
-    for name, df in tables.items():
-        if callable(df):
-            df = df(written)
+
+    def write(name: str, df: DataFrame) -> None:
         writer = df.write.mode("errorifexists")
         if partition_by and name in partition_by:
             writer = writer.partitionBy(*partition_by[name])
         writer.parquet(f"{root}/{run}/{name}")
+
+    # Tables given as frames do not depend on each other: submit their jobs together
+    # so small tables share the cluster instead of queueing one after another.
+    frames = {n: df for n, df in tables.items() if not callable(df)}
+    with ThreadPoolExecutor(max_workers=min(PARALLEL_WRITES, max(1, len(frames)))) as pool:
+        for future in [pool.submit(write, n, df) for n, df in frames.items()]:
+            future.result()
+    for name in frames:
         written[name] = spark.read.parquet(f"{root}/{run}/{name}")
+    for name, make in tables.items():
+        if callable(make):
+            write(name, make(written))
+            written[name] = spark.read.parquet(f"{root}/{run}/{name}")
     record = spark.createDataFrame(
         [(run, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), ",".join(tables))],
         "run string, committed_at timestamp_ntz, tables string")
@@ -113,8 +129,7 @@ def register(spark: SparkSession, namespace: str, run_dir: str, names: list[str]
         spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{view} AS {sql.format(ns=namespace)}")
 
 
-def export_by_date(spark: SparkSession, itineraries: DataFrame, root: str,
-                   spread: int = 16) -> tuple[str, DataFrame]:
+def export_by_date(spark: SparkSession, itineraries: DataFrame, root: str) -> tuple[str, DataFrame]:
     """Write itineraries split into one sub-folder per take-off date (NULL dates apart).
 
     Returns the run folder and (take_off_date, rows_written) read back from it.
@@ -122,10 +137,10 @@ def export_by_date(spark: SparkSession, itineraries: DataFrame, root: str,
     readers of the newest committed run.
     """
     dated = itineraries.withColumn("take_off_date", F.to_date("take_off_time"))
-    # Each date is spread over ``spread`` writer tasks, so a date holding a large share
-    # of all itineraries is still written in parallel, with few files per date.
-    salt = F.pmod(F.xxhash64("customer_id_number", "primary_flight_num"), F.lit(spread))
-    run_dir = write_table_set(spark, {"itineraries": dated.repartition("take_off_date", salt)}, root,
+    # Rebalancing on the date lets adaptive execution split a date that holds a large
+    # share of all itineraries over several writer tasks and merge small dates, so
+    # files stay near the advisory partition size whatever the skew.
+    run_dir = write_table_set(spark, {"itineraries": dated.hint("rebalance", "take_off_date")}, root,
                               partition_by={"itineraries": ["take_off_date"]})
     written = spark.read.parquet(f"{run_dir}/itineraries")
     counts = written.groupBy("take_off_date").agg(F.count(F.lit(1)).alias("rows_written"))
