@@ -1,0 +1 @@
+"""DataFrame logic of every query: functions from tables to result frames."""

@@ -1,0 +1 @@
+"""Declared schemas, reading, typed ingestion, validated loading and committed writes."""
