@@ -210,15 +210,9 @@ def _valid_airline_ref(db: Mapping[str, DataFrame], changes: DataFrame) -> DataF
 def update_rows(db: Mapping[str, DataFrame]) -> DataFrame:
     """Passengers moved to other flights by the feed's updates (latest valid per id wins)."""
     updates = _valid_flight_ref(db, changes_for(db["change_log"], CUSTOMERS, ("update",)))
-    winners = (updates.groupBy(F.col("row_key").alias("customer_id_number"))
-               .agg(F.max(F.struct("seq", "ref_key")).alias("w"))
-               .select("customer_id_number", F.lit(True).alias("_moved"),
-                       F.col("w.ref_key").alias("_new_flight")))
-    customers = db[CUSTOMERS]
-    return (customers.join(winners, "customer_id_number", "left")
-            .withColumn("primary_flight_num",
-                        F.when(F.col("_moved"), F.col("_new_flight")).otherwise(F.col("primary_flight_num")))
-            .select(*customers.columns))
+    moves = updates.select(F.col("row_key").alias("customer_id_number"), "seq",
+                           F.col("ref_key").alias("primary_flight_num"))
+    return update_by_key(db[CUSTOMERS], ["customer_id_number"], moves, ["primary_flight_num"])
 
 
 def added_passengers(db: Mapping[str, DataFrame]) -> DataFrame:
@@ -509,3 +503,58 @@ REMOVE_HANGARS_SQL = _HANGAR_COUNT_SQL.format(hangars="""(
   SELECT * FROM hangars WHERE hangar_id NOT IN (
     SELECT TRY_CAST(row_key AS BIGINT) FROM change_log WHERE table_name = 'hangars' AND op = 'delete'
       AND regexp_full_match(row_key, '-?[0-9]{1,18}')))""")
+
+
+def insert_rows(db: Mapping[str, DataFrame], table: str, rows: DataFrame) -> tuple[DataFrame | None, DataFrame]:
+    """Append raw rows to a table as one all-or-nothing batch.
+
+    Rows are completed with declared defaults and converted to the stored types;
+    then every rule is checked for the new rows against the table and its parents:
+    NULL or repeated keys (within the batch or with stored rows), repeated unique
+    names, missing required values, type limits and unknown references. Returns the
+    table with the rows appended, or None when any row fails, and the violations as
+    (row_index, rules) where row_index numbers the input rows. Deciding takes one
+    action on the (small) violation set.
+    """
+    from concourse.sources.ingest import coerce_rows
+    from concourse.sources.load import tag_rows
+
+    spec = AIRPORT_TABLES[table]
+    stored = db[table]
+    numbered = rows.withColumn("row_index", F.monotonically_increasing_id())
+    good, rejected = coerce_rows(numbered, table)
+    new = good.select(*stored.columns, "row_index")
+    # Only stored rows sharing a key or unique value with the batch, and only parents
+    # the batch refers to, can matter: semi-joins against the (small) batch filter the
+    # stored tables map-side, so the shuffles below are proportional to the batch.
+    related = [stored.join(new.select(*spec.key).distinct(), list(spec.key), "left_semi")]
+    related += [stored.join(new.select(c).distinct(), c, "left_semi") for c in spec.unique]
+    combined = reduce(DataFrame.unionByName, related).withColumn("row_index", F.lit(None).cast("long")) \
+        .unionByName(new)
+    parents = {fk.parent: db[fk.parent].join(new.select(F.col(fk.column).alias(fk.parent_column)).distinct(),
+                                            fk.parent_column, "left_semi")
+               for fk in spec.foreign_keys}
+    tagged = tag_rows(combined, spec, parents)
+    violations = (tagged.where(F.col("row_index").isNotNull() & (F.size("rules") > 0))
+                  .select("row_index", "rules")
+                  .unionByName(rejected.select("row_index", F.transform(
+                      "rejected_columns", lambda c: F.concat(F.lit("bad_type:"), c)).alias("rules"))))
+    if not violations.isEmpty():
+        return None, violations
+    return stored.unionByName(new.drop("row_index")), violations
+
+
+def update_by_key(table: DataFrame, key: list[str], changes: DataFrame, columns: list[str]) -> DataFrame:
+    """Set ``columns`` of the rows whose key matches a change; the highest seq per key wins.
+
+    ``changes`` holds the key columns, ``seq`` and the new values (NULL is a value,
+    not "keep"). Every row carrying a changed key takes the new values; other rows are
+    unchanged. Changes are reduced per key with a map-side ``max(struct(seq, ...))``
+    before they meet the table, so a key with many changes costs one row.
+    """
+    latest = (changes.groupBy(*key).agg(F.max(F.struct("seq", *columns)).alias("_w"))
+              .select(*key, F.lit(True).alias("_matched"), *[F.col(f"_w.{c}").alias(f"_new_{c}") for c in columns]))
+    joined = table.join(latest, key, "left")
+    return joined.select(*[
+        F.when(F.col("_matched"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in columns else F.col(c)
+        for c in table.columns])

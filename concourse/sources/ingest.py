@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from concourse.functions.parse import (digits_to_int, digits_to_int_fails, strict_timestamp,
+from concourse.functions.parse import (digits_to_int, digits_to_int_fails, signed_int, strict_timestamp,
                                        strict_timestamp_fails)
 from concourse.sources.schemas import AIRPORT_TABLES, COUNTER_TYPES
 
@@ -30,6 +30,41 @@ def fill_defaults(rows: DataFrame, table: str) -> DataFrame:
     return rows.withColumns(added) if added else rows
 
 
+def _strict(c, declared: str):
+    return digits_to_int(c) if declared == "int" else strict_timestamp(c)
+
+
+def coerce_rows(raw: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """Raw rows (any column may be text) in the table's stored types, and the rejects.
+
+    Text bound for an integer column must be an optional minus sign and digits in
+    range; text bound for a timestamp column must be 'YYYY-MM-DD[ HH:MM:SS]'. Columns
+    stored as raw text keep their text, but must convert to their declared type.
+    A row is rejected when any non-NULL value fails; rejects keep their input text
+    plus ``rejected_columns``. Missing columns are filled with their defaults first.
+    """
+    spec = AIRPORT_TABLES[table]
+    rows = fill_defaults(raw, table)
+    converted, failures = {}, []
+    for name, dtype in spec.columns:
+        c = F.col(name)
+        if isinstance(dtype, (T.LongType, T.IntegerType)) and isinstance(rows.schema[name].dataType, T.StringType):
+            value = signed_int(c).cast(dtype)
+        elif isinstance(dtype, T.TimestampNTZType) and isinstance(rows.schema[name].dataType, T.StringType):
+            value = strict_timestamp(c)
+        else:
+            value = c.cast(dtype)
+        converted[name] = value
+        check = _strict(c, spec.raw_text[name]) if name in spec.raw_text else value
+        failures.append(F.when(c.isNotNull() & check.isNull(), F.lit(name)))
+    flagged = rows.withColumn("rejected_columns", F.array_compact(F.array(*failures)))
+    good = flagged.where(F.size("rejected_columns") == 0).select(
+        *[converted[n].alias(n) for n, _ in spec.columns],
+        *[F.col(n) for n in rows.columns if n not in dict(spec.columns)])
+    bad = flagged.where(F.size("rejected_columns") > 0)
+    return good, bad
+
+
 def coerce_passenger_rows(customers: DataFrame) -> DataFrame:
     """Passenger phone as int and entry time as timestamp, with a rejected flag.
 

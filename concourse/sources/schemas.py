@@ -37,6 +37,8 @@ class TableSpec:
     foreign_keys: tuple[ForeignKey, ...] = ()
     defaults: dict[str, object] = field(default_factory=dict)
     unique: tuple[str, ...] = ()
+    # Columns stored as raw text whose declared type is 'int' or 'datetime'.
+    raw_text: dict[str, str] = field(default_factory=dict)
 
     @property
     def schema(self) -> T.StructType:
@@ -103,6 +105,7 @@ CUSTOMERS = TableSpec(
     varchar={"customer_name": 50, "customer_address": 100, "customer_id_number": 20,
              "customer_id_type": 20, "customer_nationality": 20, "primary_flight_num": 10},
     foreign_keys=(ForeignKey("primary_flight_num", "flight_details", "primary_flight_num", "cascade"),),
+    raw_text={"customer_phone": "int", "date_time_entry": "datetime"},
 )
 
 LOUNGES = TableSpec(
