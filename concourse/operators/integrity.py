@@ -74,13 +74,18 @@ def check_unique(db: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _flagged(df: DataFrame, spec: TableSpec, flags: list[tuple[str, str, F.Column]]) -> DataFrame:
-    """Explode (rule, column) flags per row, then count per (rule, column, row key)."""
+    """Explode (rule, column) flags per row, then count per (rule, column, row key).
+
+    Rows breaking no rule (nearly all) are dropped by a plain filter first, so the
+    flag array is built and exploded only for offending rows.
+    """
     if not flags:
         return None
     marks = F.array_compact(F.array(*[
         F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name")))
         for rule, col, cond in flags]))
-    return (df.select(key_text(spec.key).alias("row_key"), F.explode(marks).alias("v"))
+    offending = reduce(lambda a, b: a | b, [cond for _, _, cond in flags])
+    return (df.where(offending).select(key_text(spec.key).alias("row_key"), F.explode(marks).alias("v"))
             .groupBy("v.rule", "v.column_name", "row_key").agg(F.count(F.lit(1)).alias("n_rows"))
             .transform(lambda g: _violations(g, spec.name)))
 

@@ -3,7 +3,7 @@
 Every row is tagged with the rules it breaks: a NULL or repeated key (all copies go,
 not only the later ones), a repeated unique name, a missing required value, an
 over-long text, an integer beyond int, passenger text that does not convert, and a
-non-NULL reference with no *loaded* parent. Parents are judged before children, so a
+non-NULL reference with no *loaded* parent. Parents are checked before children, so a
 passenger whose flight was quarantined is quarantined too. Repeated keys and names
 are found by grouped counts joined back as small key sets, never by windows over a
 key, so one very common key does not end up in a single task.
@@ -23,7 +23,7 @@ from concourse.session import checkpointed
 from concourse.sources.ingest import typed_customers
 from concourse.sources.schemas import AIRPORT_TABLES, TableSpec
 
-# Tables in the order they are judged: parents before children.
+# Tables in the order they are checked: parents before children.
 LOAD_ORDER = [["terminal", "airline"],
               ["secondary_flight_details", "lounges", "hangars", "staff"],
               ["flight_details", "staff_terminal"],
