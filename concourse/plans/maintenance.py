@@ -23,22 +23,27 @@ NINE = list(AIRPORT_TABLES)
 
 
 def check_primary_keys(spark: SparkSession, path: str) -> DataFrame:
+    """NULL and repeated primary keys of the nine tables."""
     return integrity.check_primary_keys(_db(spark, path))
 
 
 def check_unique(spark: SparkSession, path: str) -> DataFrame:
+    """Airline names carried by more than one airline row."""
     return integrity.check_unique(_db(spark, path))
 
 
 def check_not_null(spark: SparkSession, path: str) -> DataFrame:
+    """NULLs in required non-key columns."""
     return integrity.check_not_null(_db(spark, path))
 
 
 def check_foreign_keys(spark: SparkSession, path: str) -> DataFrame:
+    """References to missing parents on every declared link."""
     return integrity.check_foreign_keys(_db(spark, path))
 
 
 def check_domains(spark: SparkSession, path: str) -> DataFrame:
+    """Over-long text, integers beyond int and passenger text that does not convert."""
     return integrity.check_domains(_db(spark, path))
 
 
@@ -116,6 +121,7 @@ def _write_chain(spark, kept: dict, job: str, out_dir: str | None) -> str:
 
 def purge_departures(spark: SparkSession, path: str, as_of: str | dt.datetime = "2026-06-09 12:00:00",
                      out_dir: str | None = None) -> DataFrame:
+    """Retention: drop departures dated on or before as_of's day, with flights and passengers."""
     kept, summary = mutations.purge_departures(_db(spark, path), as_of)
     run = _write_chain(spark, {**kept, "summary": summary}, "purge_departures", out_dir)
     return publish.read_back(spark, run, "summary").orderBy("_order").drop("_order")
@@ -123,6 +129,7 @@ def purge_departures(spark: SparkSession, path: str, as_of: str | dt.datetime =
 
 def delete_cascade(spark: SparkSession, path: str, level: str = "secondary_flight_details",
                    keys=("D0000000",), out_dir: str | None = None) -> DataFrame:
+    """Delete departures or flights by key, cascading to flights and passengers."""
     kept, summary = mutations.delete_cascade(_db(spark, path), level, keys)
     run = _write_chain(spark, {**kept, "summary": summary}, "delete_cascade", out_dir)
     return publish.read_back(spark, run, "summary")
@@ -140,10 +147,12 @@ def delete_restrict(spark: SparkSession, path: str, parent: str = "terminal", ke
 
 
 def take_off_change_errors(spark: SparkSession, path: str) -> DataFrame:
+    """Reschedule requests with a missing or bad time or an over-long flight number."""
     return mutations.take_off_change_errors(_db(spark, path))
 
 
 def apply_take_off_changes(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Departures after the feed's valid reschedule requests (latest seq per departure)."""
     db = _db(spark, path)
     run = publish.write_table_set(spark, {
         "secondary_flight_details": mutations.apply_take_off_changes(db),
@@ -162,12 +171,14 @@ def _write_customers(spark, db, customers: DataFrame, job: str, out_dir: str | N
 
 
 def apply_passenger_changes(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Passengers after the feed's inserts, deletes and flight changes, in feed order."""
     db = _db(spark, path)
     run = _write_customers(spark, db, mutations.apply_passenger_changes(db), "apply_passenger_changes", out_dir)
     return publish.read_back(spark, run, "customers").select("customer_id_number", "primary_flight_num")
 
 
 def update_rows(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Passengers moved to other flights by the feed's updates; both departures recounted."""
     db = _db(spark, path)
     run = _write_customers(spark, db, mutations.update_rows(db), "update_rows", out_dir)
     return publish.read_back(spark, run, "customers").select("customer_id_number", "primary_flight_num")
@@ -184,6 +195,7 @@ def add_passengers(spark: SparkSession, path: str, out_dir: str | None = None) -
 
 
 def remove_passengers(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Remove passengers named by the feed's deletes; return recounted departures."""
     db = _db(spark, path)
     customers, _ = mutations.remove_passengers(db)
     run = _write_customers(spark, db, customers, "remove_passengers", out_dir)
@@ -201,12 +213,14 @@ def _write_hangars(spark, db, hangars: DataFrame, job: str, out_dir: str | None)
 
 
 def apply_hangar_changes(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Hangars after the feed's leases, releases and transfers, in feed order."""
     db = _db(spark, path)
     run = _write_hangars(spark, db, mutations.apply_hangar_changes(db), "apply_hangar_changes", out_dir)
     return publish.read_back(spark, run, "hangars")
 
 
 def add_hangars(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Lease new hangars from the feed; return each airline's recounted hangar counter."""
     db = _db(spark, path)
     added = mutations.added_hangars(db)
     run = publish.write_table_set(spark, {"hangars_added": added}, job_dir(spark, "add_hangars", out_dir))
@@ -215,6 +229,7 @@ def add_hangars(spark: SparkSession, path: str, out_dir: str | None = None) -> D
 
 
 def remove_hangars(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Release hangars named by the feed; return each airline's recounted hangar counter."""
     db = _db(spark, path)
     hangars, _ = mutations.remove_hangars(db)
     run = _write_hangars(spark, db, hangars, "remove_hangars", out_dir)
@@ -275,9 +290,11 @@ def retype_terminal_type(spark: SparkSession, path: str, out_dir: str | None = N
 
 
 def add_staff_id_columns(spark: SparkSession, path: str) -> DataFrame:
+    """Staff with two new nullable identity-document columns."""
     return evolution.add_columns(_db(spark, path)["staff"],
                                  [("national_id_number", 10), ("national_id_type", 10)])
 
 
 def add_hangar_name_column(spark: SparkSession, path: str) -> DataFrame:
+    """Hangars with a new nullable hangar_name column."""
     return evolution.add_columns(_db(spark, path)["hangars"], [("hangar_name", 20)])
