@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from concourse.operators.changes import changes_for, hangar_id_of, reschedule_requests
 from concourse.operators.counters import hangar_counter_by_code, passengers_per_departure
-from concourse.session import bounded_broadcast
+from concourse.session import bounded_broadcast, checkpointed
 from concourse.sources.schemas import AIRPORT_TABLES
 
 DEPARTURES, FLIGHTS, CUSTOMERS = "secondary_flight_details", "flight_details", "customers"
@@ -272,30 +272,35 @@ def _seq_ref():
 
 
 def _resolve_keyed_changes(base_ids: DataFrame, events: DataFrame) -> DataFrame:
-    """Final state per key after inserts, deletes and updates applied in seq order.
-
-    ``events`` holds valid changes only: (key, seq, op, ref_key). Returns per touched
-    key: ``present0`` (key existed), ``keep_rows`` (original rows survive),
-    ``new_ref`` and ``has_new_ref`` (the flight or code those rows take), and
-    ``insert_ref`` / ``inserted`` (a fresh row replaces them). Three grouped passes:
-    the last delete; the first insert after it; the last update after that insert.
+    """Final state per touched key after inserts, deletes and updates in seq order.
+
+    ``events`` holds valid changes only: (key, seq, op, ref_key); ``base_ids`` the
+    keys stored before. Returns per touched key: ``keep_rows`` (stored rows survive:
+    the key existed and was never deleted), ``has_new_ref`` / ``new_ref`` (the
+    reference those rows take), and ``inserted`` / ``insert_ref`` (a fresh row, when
+    the key was absent or deleted and a later insert re-created it). Three grouped
+    passes: the last delete and update; the first insert after the last delete; the
+    last update after that insert.
     """
     last = (events.groupBy("key").agg(
         F.max(F.when(F.col("op") == "delete", F.col("seq"))).alias("last_delete"),
         F.max(F.when(F.col("op") == "update", _seq_ref())).alias("last_update")))
-    last = last.join(base_ids.select("key", F.lit(True).alias("present0")).distinct(), "key", "left") \
-        .withColumn("present0", F.coalesce("present0", F.lit(False)))
+    # Whether a touched key existed: a key-only scan semi-joined to the touched keys.
+    existed = base_ids.join(last.select("key"), "key", "left_semi").distinct() \
+        .withColumn("present0", F.lit(True))
+    last = last.join(existed, "key", "left").withColumn("present0", F.coalesce("present0", F.lit(False)))
+    keep = F.col("present0") & F.col("last_delete").isNull()
     fresh_start = F.coalesce(F.col("last_delete"), F.lit(-(2 ** 62)))
-    first_insert = (events.where(F.col("op") == "insert").join(last.select("key", "last_delete", "present0"), "key")
-                    .where((F.col("seq") > fresh_start) & ~(F.col("present0") & F.col("last_delete").isNull()))
+    first_insert = (events.where(F.col("op") == "insert")
+                    .join(last.where(~keep).select("key", "last_delete"), "key")
+                    .where(F.col("seq") > fresh_start)
                     .groupBy("key").agg(F.min(_seq_ref()).alias("first_insert")))
     later_update = (events.where(F.col("op") == "update").join(first_insert, "key")
                     .where(F.col("seq") > F.col("first_insert.seq"))
                     .groupBy("key").agg(F.max(_seq_ref()).alias("update_after_insert")))
     state = last.join(first_insert, "key", "left").join(later_update, "key", "left")
-    keep = F.col("present0") & F.col("last_delete").isNull()
     return state.select(
-        "key", "present0",
+        "key",
         keep.alias("keep_rows"),
         F.col("last_update").isNotNull().alias("has_new_ref"),
         F.col("last_update.ref_key").alias("new_ref"),
@@ -305,8 +310,14 @@ def _resolve_keyed_changes(base_ids: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def _apply_keyed(base: DataFrame, key: str, ref: str, events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply resolved changes to ``base`` (rows keyed by ``key`` with reference ``ref``)."""
-    state = _resolve_keyed_changes(base.select(F.col(key).alias("key")), events)
+    """Apply resolved changes to ``base`` (rows keyed by ``key`` with reference ``ref``).
+
+    The valid events and the per-key state are each checkpointed once, so the feed is
+    read once and the stored table twice (its key column, then one full pass), whatever
+    the number of consumers of the state.
+    """
+    events = checkpointed(events)
+    state = checkpointed(_resolve_keyed_changes(base.select(F.col(key).alias("key")), events))
     touched = state.select(F.col("key").alias(key), "keep_rows", "has_new_ref", "new_ref")
     kept = (base.join(touched, key, "left")
             .where(F.col("keep_rows").isNull() | F.col("keep_rows"))
