@@ -22,7 +22,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from concourse.session import bounded_broadcast
+from concourse.session import bounded_broadcast, checkpointed
 from concourse.sources.schemas import AIRPORT_TABLES, PROCEDURES
 
 FOREVER = "9999-12-31 00:00:00"
@@ -161,7 +161,9 @@ def audit_access(db: Mapping[str, DataFrame], accesses: DataFrame | None = None)
     interval tables are static and small.
     """
     accesses = db["access_log"] if accesses is None else accesses
-    specific, any_privilege = audit_intervals(db)
+    # Both interval tables are small and used twice (size check, then join): compute
+    # each once and cut its lineage.
+    specific, any_privilege = (checkpointed(t) for t in audit_intervals(db))
     s = bounded_broadcast(specific.select(F.col("user_name").alias("s_user"), F.col("privilege").alias("s_priv"),
                                           F.col("object_name").alias("s_obj"), F.col("valid_from").alias("s_from"),
                                           F.col("valid_to").alias("s_to")))
