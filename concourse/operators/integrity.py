@@ -44,19 +44,22 @@ def primary_key_groups(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def check_primary_keys(db: Mapping[str, DataFrame]) -> DataFrame:
-    """Repeated non-NULL keys ('duplicate_key') and rows with a NULL key part ('null_key')."""
+    """Repeated non-NULL keys ('duplicate_key') and rows with a NULL key part ('null_key').
+
+    One grouped count per table; each group is then classified, and NULL-bearing
+    groups are folded into one row per table by a second, tiny aggregate, so every
+    table is read and shuffled once.
+    """
     out = []
     for spec in AIRPORT_TABLES.values():
-        groups = primary_key_groups(db[spec.name], spec)
-        column = ",".join(spec.key)
-        dup = (groups.where(~any_null(spec.key) & (F.col("n") > 1))
-               .select(F.lit("duplicate_key").alias("rule"), F.lit(column).alias("column_name"),
-                       key_text(spec.key).alias("row_key"), F.col("n").alias("n_rows")))
-        nulls = (groups.where(any_null(spec.key)).agg(F.sum("n").alias("n_rows"))
-                 .where(F.col("n_rows") > 0)
-                 .select(F.lit("null_key").alias("rule"), F.lit(column).alias("column_name"),
-                         F.lit(None).cast("string").alias("row_key"), "n_rows"))
-        out += [_violations(dup, spec.name), _violations(nulls, spec.name)]
+        nulls = any_null(spec.key)
+        classified = (primary_key_groups(db[spec.name], spec)
+                      .select(F.when(nulls, F.lit("null_key")).otherwise(F.lit("duplicate_key")).alias("rule"),
+                              F.when(~nulls, key_text(spec.key)).alias("row_key"), "n")
+                      .where((F.col("rule") == "null_key") | (F.col("n") > 1))
+                      .groupBy("rule", "row_key").agg(F.sum("n").alias("n_rows"))
+                      .withColumn("column_name", F.lit(",".join(spec.key))))
+        out.append(_violations(classified, spec.name))
     return _union(out)
 
 
