@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from concourse.operators import counters, integrity
 from concourse.operators.itineraries import YOUR_FLIGHT_DETAILS_SQL, YOUR_LOUNGE_SQL
@@ -74,3 +75,21 @@ def test_export_splits_by_date_and_reads_back(spark, sf_odd):
 def test_refresh_counters(spark, scale):
     path = data_dir(scale)
     assert_same_rows(maintenance.refresh_counters(spark, path), duck(path), counters.REFRESH_COUNTERS_SQL)
+
+
+def test_mutations_keep_loaded_tables_clean(spark, sf_odd):
+    from concourse.operators import mutations
+
+    out = tempfile.mkdtemp(prefix="load-")
+    maintenance.load_airport_tables(spark, sf_odd, out_dir=out, namespace="clean_t").collect()
+    loaded = Tables(spark, None, {n: spark.table(f"clean_t.{n}") for n in NINE})
+    loaded = loaded.replace(secondary_flight_details=loaded["secondary_flight_details"].drop("customers_in_airport"),
+                            airline=loaded["airline"].drop("number_of_hangars_leased"))
+    busiest = (loaded["customers"].groupBy("primary_flight_num").count()
+               .orderBy(F.desc("count")).first()["primary_flight_num"])
+    for kept, _ in (mutations.purge_departures(loaded, "2026-06-09 12:00:00"),
+                    mutations.delete_cascade(loaded, "flight_details", [busiest])):
+        after = loaded.replace(**kept)
+        assert integrity.integrity_report(after).count() == 0
+    kept, _ = mutations.delete_cascade(loaded, "flight_details", [busiest])
+    assert kept["customers"].where(F.col("primary_flight_num") == busiest).count() == 0
