@@ -120,6 +120,7 @@ def passengers_on_flight(db: Mapping[str, DataFrame], flight: str | None = None)
     """
     customers = db["customers"]
     if flight is None:
+        # One row (limit 1): bounded by construction.
         chosen = customers.join(F.broadcast(busiest_flight(db)), "primary_flight_num", "left_semi")
         chosen = chosen.select(*customers.columns)
     else:

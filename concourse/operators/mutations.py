@@ -116,14 +116,14 @@ def delete_restrict(db: Mapping[str, DataFrame], parent: str = "terminal",
     spec = AIRPORT_TABLES[parent]
     (key_column,) = spec.key
     key_df = _key_frame(db, keys, parent)
-    existing = db[parent].select(key_column).join(key_df, key_column, "left_semi").distinct()
+    existing = bounded_broadcast(db[parent].select(key_column).join(key_df, key_column, "left_semi").distinct())
     blockers = []
     for child in AIRPORT_TABLES.values():
         for fk in child.foreign_keys:
             if fk.parent != parent:
                 continue
             refs = (db[child.name].select(F.col(fk.column).alias(key_column))
-                    .join(F.broadcast(existing), key_column, "left_semi")
+                    .join(existing, key_column, "left_semi")
                     .groupBy(key_column).agg(F.count(F.lit(1)).alias("n_rows")))
             blockers.append(refs.select(F.col(key_column).cast("string").alias("parent_key"),
                                         F.lit(child.name).alias("child_table"),

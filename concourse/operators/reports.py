@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from concourse.operators.counters import bookings_per_departure, bookings_per_flight, passengers_per_departure
 from concourse.functions.time import wall_seconds
+from concourse.session import bounded_broadcast
 
 DEPARTURE_COLUMNS = ["general_flight_num", "next_destination", "terminal_number", "gate_number",
                      "boarding_time_start", "boarding_time_end", "take_off_time"]
@@ -59,11 +60,12 @@ def earliest_departures(db: Mapping[str, DataFrame], k: int = 2) -> DataFrame:
     """
     order = [F.col("take_off_time").asc_nulls_first(), F.col("general_flight_num").asc()]
     top = db["secondary_flight_details"].orderBy(*order).limit(k)
+    # k rows: bounded by the parameter itself.
     top_b = F.broadcast(top.select("general_flight_num"))
     flights = db["flight_details"].select("primary_flight_num", "general_flight_num") \
         .join(top_b, "general_flight_num", "left_semi")
     counts = bookings_per_departure(flights, db["customers"].join(
-        F.broadcast(flights.select("primary_flight_num")), "primary_flight_num", "left_semi"))
+        bounded_broadcast(flights.select("primary_flight_num")), "primary_flight_num", "left_semi"))
     return (top.join(counts, "general_flight_num", "left")
             .select(*DEPARTURE_COLUMNS,
                     F.coalesce(F.col("n"), F.lit(0)).cast("int").alias("customers_in_airport"))

@@ -252,6 +252,7 @@ def insert_passenger_rows(spark: SparkSession, path: str, out_dir: str | None =
                                    "batch_date date, rows_in_batch bigint, accepted boolean")
     inserts = (mutations.changes_for(db["change_log"], "customers", ("insert",))
                .withColumn("batch_date", F.to_date("change_time")))
+    # One row per calendar date at most: bounded by the calendar.
     added = inserts.join(F.broadcast(result.where("accepted").select("batch_date")), "batch_date", "left_semi")
     new_rows = mutations.customers_rows(db, added.select(F.col("row_key").alias("customer_id_number"),
                                                            F.col("ref_key").alias("primary_flight_num")))
