@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from concourse.sources.schemas import INT_MAX, INT_MIN
 
-DATETIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?: ([0-9]{2}):([0-9]{2}):([0-9]{2}))?$"
-DIGITS_PATTERN = r"^[0-9]+$"
-SIGNED_DIGITS_PATTERN = r"^-?[0-9]+$"
+DATETIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?: ([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9]))?\z"
+DIGITS_PATTERN = r"^[0-9]+\z"
+SIGNED_DIGITS_PATTERN = r"^-?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

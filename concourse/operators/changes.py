@@ -25,7 +25,7 @@ def changes_for(change_log: DataFrame, table: str, ops: tuple[str, ...] | None =
 def hangar_id_of(row_key: str = "row_key") -> F.Column:
     """A hangar id recorded as decimal text, as a long (NULL if it is not one)."""
     c = F.col(row_key)
-    return F.when(c.rlike(r"^-?[0-9]{1,18}$"), c.cast("long"))
+    return F.when(c.rlike(r"^-?[0-9]+\z"), c.try_cast("long"))
 
 
 def reschedule_requests(change_log: DataFrame) -> DataFrame:

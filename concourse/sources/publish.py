@@ -80,20 +80,27 @@ def read_back(spark: SparkSession, run_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{run_dir.rstrip('/')}/{name}")
 
 
+# Both views widen the flights first, so the passengers, by far the largest table, are
+# joined and shuffled once.
 VIEW_SQL = {
     "your_flight_details": """
-SELECT c.customer_name, c.primary_flight_num, c.customer_id_number, a.airline_name,
-       d.terminal_number, d.gate_number, d.boarding_time_start, d.boarding_time_end, d.take_off_time
+SELECT c.customer_name, c.primary_flight_num, c.customer_id_number, v.airline_name,
+       v.terminal_number, v.gate_number, v.boarding_time_start, v.boarding_time_end, v.take_off_time
 FROM {ns}.customers c
-LEFT JOIN {ns}.flight_details f ON c.primary_flight_num = f.primary_flight_num
-LEFT JOIN {ns}.secondary_flight_details d ON f.general_flight_num = d.general_flight_num
-LEFT JOIN {ns}.airline a ON a.name_abbr = f.airline_name_abbr""",
+LEFT JOIN (SELECT f.primary_flight_num, a.airline_name, d.terminal_number, d.gate_number,
+                  d.boarding_time_start, d.boarding_time_end, d.take_off_time
+           FROM {ns}.flight_details f
+           LEFT JOIN {ns}.secondary_flight_details d ON f.general_flight_num = d.general_flight_num
+           LEFT JOIN {ns}.airline a ON a.name_abbr = f.airline_name_abbr) v
+       ON c.primary_flight_num = v.primary_flight_num""",
     "your_lounge": """
-SELECT c.customer_name, c.primary_flight_num, c.customer_id_number, d.terminal_number, l.lounge_name
+SELECT c.customer_name, c.primary_flight_num, c.customer_id_number, v.terminal_number, v.lounge_name
 FROM {ns}.customers c
-LEFT JOIN {ns}.flight_details f ON c.primary_flight_num = f.primary_flight_num
-LEFT JOIN {ns}.secondary_flight_details d ON f.general_flight_num = d.general_flight_num
-LEFT JOIN {ns}.lounges l ON d.terminal_number = l.terminal_number""",
+LEFT JOIN (SELECT f.primary_flight_num, d.terminal_number, l.lounge_name
+           FROM {ns}.flight_details f
+           LEFT JOIN {ns}.secondary_flight_details d ON f.general_flight_num = d.general_flight_num
+           LEFT JOIN {ns}.lounges l ON d.terminal_number = l.terminal_number) v
+       ON c.primary_flight_num = v.primary_flight_num""",
 }
 
 

@@ -7,7 +7,7 @@ import bisect
 import pytest
 
 from concourse.plans import reads
-from conftest import data_dir, duck
+from airport_tables import data_dir, duck
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.1"])

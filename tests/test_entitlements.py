@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from concourse.operators import entitlements
 from concourse.plans import reads
 from concourse.sources.tables import Tables
-from conftest import assert_same_rows, data_dir, duck
+from airport_tables import assert_same_rows, data_dir, duck
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.1"])

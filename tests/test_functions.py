@@ -47,3 +47,11 @@ def test_wall_seconds_ignore_the_session_zone(spark):
         assert got == [int(dt.datetime(2026, 3, 8, 2, 30).replace(tzinfo=dt.timezone.utc).timestamp()), 86401]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_clock_ranges_and_trailing_line_breaks(spark):
+    values = ["2026-04-30 10:00:60", "2026-04-30 10:60:00", "2026-04-30 24:00:00", "2026-04-30 10:00:00\n", "2026-04-30\n"]
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    assert [r[0] for r in df.select(strict_timestamp("s")).collect()] == [None] * 5
+    digits = spark.createDataFrame([("12345678\n",), ("-5\n",)], "s string")
+    assert [tuple(r) for r in digits.select(digits_to_int("s"), signed_int("s")).collect()] == [(None, None)] * 2

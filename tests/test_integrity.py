@@ -6,7 +6,7 @@ import pytest
 
 from concourse.operators import integrity
 from concourse.plans import maintenance
-from conftest import assert_same_rows, data_dir, duck
+from airport_tables import assert_same_rows, data_dir, duck
 
 CASES = [
     (maintenance.check_primary_keys, integrity.CHECK_PRIMARY_KEYS_SQL),

@@ -11,7 +11,7 @@ from concourse.operators import counters, integrity
 from concourse.operators.itineraries import YOUR_FLIGHT_DETAILS_SQL, YOUR_LOUNGE_SQL
 from concourse.plans import maintenance
 from concourse.sources.tables import Tables
-from conftest import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
+from airport_tables import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
 
 NINE = ["terminal", "airline", "secondary_flight_details", "lounges", "hangars", "staff",
         "flight_details", "staff_terminal", "customers"]

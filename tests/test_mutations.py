@@ -13,7 +13,7 @@ import pytest
 from concourse.operators import mutations
 from concourse.plans import maintenance
 from concourse.sources import evolution, ingest
-from conftest import assert_same_rows, data_dir, duck
+from airport_tables import assert_same_rows, data_dir, duck
 
 CASES = [
     (maintenance.delete_cascade, mutations.DELETE_CASCADE_SQL),

@@ -10,7 +10,7 @@ import pytest
 
 from concourse.plans import maintenance, reads
 from concourse.streaming import jobs as streams
-from conftest import data_dir
+from airport_tables import data_dir
 
 FORBIDDEN = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|ArrowEvalPython|"
                        r"FlatMapGroupsInPandas|MapInPandas")

@@ -7,7 +7,7 @@ import pytest
 from concourse.operators import counters, itineraries, reports
 from concourse.plans import reads
 from concourse.sources import ingest
-from conftest import assert_same_rows, duck
+from airport_tables import assert_same_rows, duck
 
 CASES = [
     (reads.your_flight_details, itineraries.YOUR_FLIGHT_DETAILS_SQL),
@@ -50,6 +50,6 @@ CASES = [
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, job, sql, scale):
-    from conftest import data_dir
+    from airport_tables import data_dir
     path = data_dir(scale)
     assert_same_rows(job(spark, path), duck(path), sql)
