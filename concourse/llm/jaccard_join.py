@@ -204,7 +204,8 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_
         left = saved(_sieve(lowest, percent), "sieved_sets")
         lowest = lowest.join(bounded_broadcast(left), "id", "left_semi")
     texts = docs.join(bounded_broadcast(left.withColumnRenamed("id", id_column)), id_column, "left_semi")
-    sets = saved(_rare_first(shingle_sets(texts, size, id_column, text_column), percent), "candidate_sets")
+    shingled = saved(shingle_sets(texts, size, id_column, text_column), "candidate_shingles")
+    sets = saved(_rare_first(shingled, percent), "candidate_sets")
     boundary = size_boundary(sets, percent)
     lists = _subsets(sets.filter(F.col("n") <= boundary), percent).union(_inverted_lists(sets, percent, boundary))
     roots = _links(sets, lists, percent)
