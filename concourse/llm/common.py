@@ -55,6 +55,15 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """The same rows, with every column computed before later steps use it.
+
+    The optimiser merges neighbouring projections and would compute a costly column anew
+    for each of its uses. It leaves a generator, here one that makes one row of each, alone.
+    """
+    return df.select(F.inline(F.array(F.struct(*(F.col(f"`{name}`") for name in df.columns)))))
+
+
 def without_ids(docs: DataFrame, dropped: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """The rows whose id is not in ``dropped``; rows with a null id stay.
 

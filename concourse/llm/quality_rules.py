@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from concourse.llm.common import documents, ngram_hashes, packed_row, saved, whole_text, words
+from concourse.llm.common import computed_once, documents, ngram_hashes, packed_row, saved, whole_text, words
 from concourse.session import bounded_broadcast
 
 BUCKETS = 1 << 14
@@ -46,34 +46,35 @@ def likelihood_ratios(docs: DataFrame, trusted: DataFrame, id_column: str = "doc
     return [row[1] for row in full.select("bucket", ratio).orderBy("bucket").collect()]
 
 
-def _repeated_words(windows: str) -> Column:
-    """Words covered by three-word windows whose hash occurs at least twice.
+def _repeated_words(ranked: str) -> Column:
+    """Words covered by three-word windows that occur at least twice.
 
-    Sorted with their places, equal windows are neighbours. Each place then covers three
-    words, or fewer where the next one begins sooner.
+    ``ranked`` has the windows' hashes and places in order, so equal ones are neighbours.
+    Each place then covers three words, or fewer where the next one begins sooner.
     """
     def neighbours(values: Column, combine) -> Column:
-        return F.zip_with(values, F.slice(values, F.lit(2), F.greatest(F.size(values), F.lit(0))), combine)
+        return F.zip_with(values, F.slice(values, F.lit(2), F.size(values)), combine)
 
-    ranked = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    equal = neighbours(ranked, lambda a, b: F.when(a["h"] == b["h"], F.array(a["i"], b["i"])))
+    equal = neighbours(F.col(ranked), lambda a, b: F.when(a["h"] == b["h"], F.array(a["i"], b["i"])))
     places = F.sort_array(F.array_distinct(F.flatten(F.filter(equal, lambda pair: pair.isNotNull()))))
     covered = neighbours(places, lambda at, following: F.least(F.lit(3), F.coalesce(following - at, F.lit(3))))
-    total = F.aggregate(covered, F.lit(0), lambda words_, n: words_ + n).cast("long")
-    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), total).otherwise(F.lit(0).cast("long"))
+    return F.aggregate(covered, F.lit(0), lambda total, n: total + n).cast("long")
 
 
 def text_statistics(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """``row`` with all columns of a document, its words ``w`` and the counts of the rules."""
     text = whole_text(f"`{text_column}`")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    split = docs.select(packed_row(docs), text.alias("t"), words(text).alias("w"), lines.alias("lines"))
+    split = computed_once(docs.select(packed_row(docs), text.alias("t"), words(text).alias("w"), lines.alias("lines")))
     counted = split.select(
         "row", "w", F.size("w").cast("long").alias("n_words"), F.char_length(F.array_join("w", "")).cast("long").alias("word_chars"),
         (F.char_length("t") - F.char_length(F.translate("t", SYMBOLS, ""))).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         ngram_hashes("w", 3).alias("windows"))
-    return counted.withColumn("n_repeat_words", _repeated_words("windows")).drop("windows")
+    ranked = F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    several = F.size(F.array_distinct("windows")) < F.size("windows")
+    sorted_ = computed_once(computed_once(counted).withColumn("ranked", F.when(several, ranked)).drop("windows"))
+    return sorted_.withColumn("n_repeat_words", F.coalesce(_repeated_words("ranked"), F.lit(0).cast("long"))).drop("ranked")
 
 
 def judge(docs: DataFrame, ratios: list[float], least: float = LEAST_SCORE, text_column: str = "text") -> DataFrame:
@@ -83,7 +84,7 @@ def judge(docs: DataFrame, ratios: list[float], least: float = LEAST_SCORE, text
     rows get equal verdicts. Only the text is read; all columns stay inside ``row``.
     """
     packed = F.split(F.lit(",".join(map(repr, ratios))), ",").cast("array<double>")
-    counted = text_statistics(docs, text_column).withColumn("ngrams", hashed_ngrams("w"))
+    counted = computed_once(text_statistics(docs, text_column).withColumn("ngrams", hashed_ngrams("w")))
     total = F.aggregate("ngrams", F.lit(0.0), lambda sum_, bucket: sum_ + F.get(packed, bucket.cast("int")))
     failed = (F.col("n_words") < 50) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 50)
     return counted.withColumn("score", total / F.greatest(F.size("ngrams"), F.lit(1))).drop("w", "ngrams") \
