@@ -154,12 +154,8 @@ def audit_intervals(db: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
             merge_intervals(any_privilege, ["user_name", "object_name"]))
 
 
-def audit_access(db: Mapping[str, DataFrame], accesses: DataFrame | None = None) -> DataFrame:
-    """Each access with ``allowed``: did the user hold the right at the access time?
-
-    ``accesses`` defaults to the access log and may be a streaming frame; the
-    interval tables are static and small.
-    """
+def _audited(db: Mapping[str, DataFrame], accesses: DataFrame | None = None) -> DataFrame:
+    """All columns of the accesses, and ``allowed``."""
     accesses = db["access_log"] if accesses is None else accesses
     # Both interval tables are small and used twice (size check, then join): compute
     # each once and cut its lineage.
@@ -175,8 +171,36 @@ def audit_access(db: Mapping[str, DataFrame], accesses: DataFrame | None = None)
                     & (F.col("object_name") == F.col("s_obj")) & (F.col("s_from") <= t) & (t < F.col("s_to")), "left")
               .join(a, (F.col("user_name") == F.col("a_user")) & (F.col("object_name") == F.col("a_obj"))
                     & (F.col("a_from") <= t) & (t < F.col("a_to")), "left"))
-    return joined.select("access_id", "user_name", "privilege", "object_name",
-                         (F.col("s_from").isNotNull() | F.col("a_from").isNotNull()).alias("allowed"))
+    return joined.select(*accesses.columns, (F.col("s_from").isNotNull() | F.col("a_from").isNotNull()).alias("allowed"))
+
+
+def audit_access(db: Mapping[str, DataFrame], accesses: DataFrame | None = None) -> DataFrame:
+    """Each access with ``allowed``: did the user hold the right at the access time?
+
+    ``accesses`` defaults to the access log and may be a streaming frame; the
+    interval tables are static and small.
+    """
+    return _audited(db, accesses).select("access_id", "user_name", "privilege", "object_name", "allowed")
+
+
+def privilege_usage_review(db: Mapping[str, DataFrame]) -> DataFrame:
+    """Every right held now, with how often and when last an allowed access made use of it.
+
+    Allowed accesses are counted per user, privilege and object before they meet the rights,
+    so the join reads distinct uses rather than the log. An access that several rights cover
+    counts for each. Unused rights stay, with 0 uses.
+    """
+    tables, procedures = list(AIRPORT_TABLES), list(PROCEDURES)
+    used = (_audited(db).where("allowed")
+            .groupBy(F.col("user_name").alias("u"), _norm("privilege").alias("p"), F.col("object_name").alias("o"))
+            .agg(F.count(F.lit(1)).alias("n"), F.max("access_time").alias("latest")))
+    right, on = F.col("privilege"), F.col("object_name")
+    same = (right == F.col("p")) | (right == "all")
+    covers = (((on == F.col("o")) & same) | ((on == "*") & F.col("o").isin(tables) & same)
+              | (F.col("o").isin(procedures) & (((on == F.col("o")) & (right == "execute")) | ((on == "*") & (right == "all")))))
+    return (effective_privileges(db).join(used, (F.col("user_name") == F.col("u")) & covers, "left")
+            .groupBy("user_name", "privilege", "object_name")
+            .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("uses"), F.max("latest").alias("last_used")))
 
 
 _EVENTS_SQL = """
@@ -224,3 +248,16 @@ SELECT l.access_id, l.user_name, l.privilege, l.object_name,
                                               OR (h.object_name = '*' AND h.privilege = 'all'))))) AS allowed
 FROM acc a JOIN access_log l ON l.access_id = a.access_id
 """
+
+PRIVILEGE_USAGE_REVIEW_SQL = f"""
+WITH uses AS (
+  SELECT l.access_time, l.user_name, lower(trim(l.privilege)) AS priv, l.object_name
+  FROM ({AUDIT_ACCESS_SQL}) a JOIN access_log l ON l.access_id = a.access_id WHERE a.allowed)
+SELECT h.user_name, h.privilege, h.object_name, COUNT(u.user_name) AS uses, MAX(u.access_time) AS last_used
+FROM ({EFFECTIVE_PRIVILEGES_SQL}) h LEFT JOIN uses u ON u.user_name = h.user_name AND (
+      (h.object_name = u.object_name AND h.privilege IN (u.priv, 'all'))
+   OR (u.object_name IN ({_TABLES_SQL}) AND h.object_name = '*' AND h.privilege IN (u.priv, 'all'))
+   OR (u.object_name IN ({_PROCEDURES_SQL}) AND ((h.object_name = u.object_name AND h.privilege = 'execute')
+                                              OR (h.object_name = '*' AND h.privilege = 'all'))))
+GROUP BY h.user_name, h.privilege, h.object_name
+"""

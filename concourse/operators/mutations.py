@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from concourse.operators.changes import changes_for, hangar_id_of, reschedule_requests
 from concourse.operators.counters import hangar_counter_by_code, passengers_per_departure
+from concourse.operators.itineraries import busiest_flight
 from concourse.session import bounded_broadcast, checkpointed
 from concourse.sources.ingest import coerce_rows
 from concourse.sources.load import tag_rows
@@ -191,6 +192,44 @@ def apply_take_off_winners(departures: DataFrame, winners: DataFrame) -> DataFra
             .select(*departures.columns))
 
 
+def reschedule_notices(db: Mapping[str, DataFrame]) -> DataFrame:
+    """Passengers of each departure whose take-off time the reschedule requests changed.
+
+    Only the stored time and the last one count. Repeated passenger rows give one notice; an
+    id booked on two moved flights gets one for each.
+    """
+    moved = (db[DEPARTURES].select("general_flight_num", F.col("take_off_time").alias("old_take_off_time"))
+             .join(take_off_winners(db), "general_flight_num")
+             .where(~F.col("old_take_off_time").eqNullSafe(F.col("new_take_off_time"))))
+    flights = (db[FLIGHTS].select("primary_flight_num", "general_flight_num").join(moved, "general_flight_num")
+               .select("primary_flight_num", "old_take_off_time", "new_take_off_time"))
+    return (db["customers"].select("customer_id_number", "customer_name", "customer_phone", "primary_flight_num")
+            .join(flights, "primary_flight_num")
+            .select("customer_id_number", "customer_name", "customer_phone", "primary_flight_num",
+                    "old_take_off_time", "new_take_off_time").distinct())
+
+
+def update_take_off_time(db: Mapping[str, DataFrame], new_take_off_time: str, flight: str | None = None
+                         ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """One reschedule call: (departures, moved flight numbers, the call if it failed).
+
+    The flight's departure takes the new time, and every codeshare moves with it. With no
+    flight given, the busiest flight number is used. The call is judged by the same rules as
+    a request on the change feed; a failed one, or an unknown flight, moves nothing.
+    """
+    named = busiest_flight(db) if flight is None else _spark(db).range(1).select(F.lit(flight).alias("primary_flight_num"))
+    call = reschedule_requests(named.select(F.lit(0).alias("seq"), F.lit("reschedule").alias("op"),
+                                            F.col("primary_flight_num").alias("row_key"),
+                                            F.lit(new_take_off_time).cast("string").alias("new_value")))
+    winners = take_off_winners(db, call)
+    stored = db[DEPARTURES].select("general_flight_num", F.col("take_off_time").alias("old_take_off_time"))
+    moved = (db[FLIGHTS].join(stored, "general_flight_num").join(winners, "general_flight_num")
+             .select("primary_flight_num", "general_flight_num", "old_take_off_time",
+                     F.col("new_take_off_time").alias("take_off_time")))
+    failed = call.where(~F.col("well_formed")).select("row_key", "new_value", F.lit(TAKE_OFF_ERROR).alias("message"))
+    return apply_take_off_winners(db[DEPARTURES], winners), moved, failed
+
+
 def _known_refs(changes: DataFrame, refs: DataFrame) -> DataFrame:
     """Keep changes whose ref_key is NULL or one of ``refs`` (binary), in one join."""
     marked = refs.select(F.col(refs.columns[0]).alias("ref_key")).where(F.col("ref_key").isNotNull()) \
@@ -472,6 +511,29 @@ SELECT d.general_flight_num, d.next_destination, d.terminal_number, d.gate_numbe
 FROM secondary_flight_details d LEFT JOIN win w ON d.general_flight_num = w.general_flight_num
 """
 
+RESCHEDULE_NOTICES_SQL = f"""
+SELECT DISTINCT c.customer_id_number, c.customer_name, c.customer_phone, c.primary_flight_num,
+       old.take_off_time AS old_take_off_time, new.take_off_time AS new_take_off_time
+FROM ({APPLY_TAKE_OFF_CHANGES_SQL}) new
+JOIN secondary_flight_details old ON old.general_flight_num = new.general_flight_num
+JOIN flight_details f ON f.general_flight_num = new.general_flight_num
+JOIN customers c ON c.primary_flight_num = f.primary_flight_num
+WHERE old.take_off_time IS DISTINCT FROM new.take_off_time
+"""
+
+UPDATE_TAKE_OFF_TIME_SQL = """
+WITH busiest AS (
+  SELECT f.primary_flight_num, f.general_flight_num
+  FROM customers c JOIN flight_details f ON c.primary_flight_num = f.primary_flight_num
+  GROUP BY ALL ORDER BY COUNT(*) DESC, f.primary_flight_num LIMIT 1)
+SELECT f.primary_flight_num, f.general_flight_num, d.take_off_time AS old_take_off_time,
+       TIMESTAMP '2022-05-26 14:35:53' AS take_off_time
+FROM busiest b
+JOIN flight_details f ON f.general_flight_num = b.general_flight_num
+JOIN secondary_flight_details d ON d.general_flight_num = f.general_flight_num
+WHERE length(b.primary_flight_num) <= 10
+"""
+
 UPDATE_ROWS_SQL = """
 WITH u AS (SELECT DISTINCT seq, row_key, ref_key FROM change_log
            WHERE table_name = 'customers' AND op = 'update'

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from concourse.operators.counters import bookings_per_departure, bookings_per_flight, passengers_per_departure
+from concourse.functions.parse import strict_timestamp
 from concourse.functions.time import wall_seconds
 from concourse.session import bounded_broadcast
 
@@ -179,6 +180,33 @@ def boarding_window_anomalies(db: Mapping[str, DataFrame]) -> DataFrame:
                      "boarding_time_start", "boarding_time_end", "take_off_time"))
 
 
+def terminal_occupancy_by_hour(db: Mapping[str, DataFrame]) -> DataFrame:
+    """Passengers who enter, take off and are present in each terminal, by clock hour.
+
+    A passenger is present from entry until take-off; rows without either time, or that
+    enter later, do not count. Entries and take-offs are summed per hour first, so the
+    running total reads one row for each terminal and hour.
+    """
+    departures = (db["secondary_flight_details"]
+                  .where(F.col("terminal_number").isNotNull() & F.col("take_off_time").isNotNull())
+                  .select("general_flight_num", "terminal_number", "take_off_time"))
+    flights = (db["flight_details"].select("primary_flight_num", "general_flight_num")
+               .join(departures, "general_flight_num").drop("general_flight_num"))
+    stays = (db["customers"].select("primary_flight_num", strict_timestamp("date_time_entry").alias("entry"))
+             .join(flights, "primary_flight_num").where(F.col("entry") < F.col("take_off_time")))
+
+    def event(ts: str, entered: int) -> F.Column:
+        within = F.make_dt_interval(mins=F.minute(ts), secs=F.date_part(F.lit("SECOND"), ts))
+        return F.struct((F.col(ts) - within).alias("hour_start"), F.lit(entered).alias("entered"),
+                        F.lit(1 - entered).alias("departed"))
+
+    events = stays.select("terminal_number", F.inline(F.array(event("entry", 1), event("take_off_time", 0))))
+    hours = events.groupBy("terminal_number", "hour_start").agg(F.sum("entered").alias("entered"),
+                                                                F.sum("departed").alias("departed"))
+    so_far = Window.partitionBy("terminal_number").orderBy("hour_start")
+    return hours.withColumn("present", F.sum(F.col("entered") - F.col("departed")).over(so_far))
+
+
 def _bucket(ts, seconds: int):
     """Index of the fixed ``seconds``-long bucket holding a zone-less timestamp."""
     return F.floor(wall_seconds(ts) / seconds).cast("long")
@@ -338,3 +366,21 @@ FROM d a JOIN d b
  AND a.general_flight_num < b.general_flight_num
  AND a.boarding_time_start < b.boarding_time_end AND b.boarding_time_start < a.boarding_time_end
 """
+
+TERMINAL_OCCUPANCY_BY_HOUR_SQL = """
+WITH stays AS (
+  SELECT d.terminal_number, d.take_off_time,
+         CASE WHEN regexp_full_match(c.date_time_entry,
+                '[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?')
+              THEN TRY_CAST(c.date_time_entry AS TIMESTAMP) END AS entry
+  FROM customers c JOIN flight_details f ON c.primary_flight_num = f.primary_flight_num
+  JOIN secondary_flight_details d ON f.general_flight_num = d.general_flight_num
+  WHERE d.terminal_number IS NOT NULL),
+events AS (
+  SELECT terminal_number, date_trunc('hour', entry) AS hour_start, 1 AS i, 0 AS o FROM stays WHERE entry < take_off_time
+  UNION ALL
+  SELECT terminal_number, date_trunc('hour', take_off_time), 0, 1 FROM stays WHERE entry < take_off_time)
+SELECT terminal_number, hour_start, SUM(i) AS entered, SUM(o) AS departed,
+       SUM(SUM(i) - SUM(o)) OVER (PARTITION BY terminal_number ORDER BY hour_start) AS present
+FROM events GROUP BY terminal_number, hour_start
+"""

@@ -9,6 +9,7 @@ from what was written, so the answer a caller sees is exactly what was persisted
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -161,6 +162,21 @@ def apply_take_off_changes(spark: SparkSession, path: str, out_dir: str | None =
     return publish.read_back(spark, run, "secondary_flight_details")
 
 
+def update_take_off_time(spark: SparkSession, path: str, flight: str | None = None,
+                         new_take_off_time: str = "2022-05-26 14:35:53", out_dir: str | None = None) -> DataFrame:
+    """Move one flight's departure, and so all its flight numbers, to another take-off time.
+
+    Writes the departures, the moved flight numbers (returned) and a failed call, whose
+    message is logged too.
+    """
+    departures, moved, failed = mutations.update_take_off_time(_db(spark, path), new_take_off_time, flight)
+    run = publish.write_table_set(spark, {"secondary_flight_details": departures, "moved_flights": moved,
+                                          "rejected_requests": failed}, job_dir(spark, "update_take_off_time", out_dir))
+    for row in publish.read_back(spark, run, "rejected_requests").collect():
+        logging.getLogger(__name__).error("%s: %s", row["row_key"], row["message"])
+    return publish.read_back(spark, run, "moved_flights")
+
+
 def _write_customers(spark, db, customers: DataFrame, job: str, out_dir: str | None) -> str:
     """Write changed passengers, then departures recounted from the written passengers."""
     return publish.write_table_set(spark, {

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from concourse.operators import approx, counters, entitlements, itineraries, reports
+from concourse.operators import approx, counters, entitlements, itineraries, mutations, reports
 from concourse.sources.ingest import fill_defaults
 from concourse.sources.tables import Tables, scan_table
 
@@ -215,3 +215,18 @@ def effective_privileges(spark: SparkSession, path: str) -> DataFrame:
 def audit_access(spark: SparkSession, path: str) -> DataFrame:
     """Every logged access marked allowed or denied by the rights held at its time."""
     return entitlements.audit_access(_db(spark, path))
+
+
+def privilege_usage_review(spark: SparkSession, path: str) -> DataFrame:
+    """How often and when last each user exercised each right they hold, unused ones too."""
+    return entitlements.privilege_usage_review(_db(spark, path))
+
+
+def terminal_occupancy_by_hour(spark: SparkSession, path: str) -> DataFrame:
+    """Passengers entering, leaving and present in each terminal, hour by hour."""
+    return reports.terminal_occupancy_by_hour(_db(spark, path))
+
+
+def reschedule_notices(spark: SparkSession, path: str) -> DataFrame:
+    """Whom to tell about a changed take-off, with the old and the new time."""
+    return mutations.reschedule_notices(_db(spark, path))

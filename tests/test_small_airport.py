@@ -120,3 +120,21 @@ def test_late_changes_are_kept(spark, tmp_path):
     assert rows(found, "seq", "airline_name") == [(1, "Osprey Air"), (2, "Osprey Air"), (3, "Osprey Air")]
     hours = streams.stream_changes_per_hour(spark, path, folder, str(tmp_path / "b"), max_files_per_trigger=1)
     assert (at(15, 12), 1) in rows(hours, "window_start", "n_changes")
+
+
+def test_one_flight_rescheduled(airfield):
+    departures, moved, failed = mutations.update_take_off_time(airfield, "2026-05-10 12:00:00", "KTL1")
+    assert rows(moved, "primary_flight_num", "old_take_off_time", "take_off_time") == \
+        [("KTL1", at(10, 9), at(10, 12)), ("OSP1", at(10, 9), at(10, 12))]
+    assert rows(departures.where("take_off_time is not null"), "general_flight_num", "take_off_time") == \
+        [("G1", at(10, 12)), ("G2", at(10, 9, 30)), ("G3", at(11, 7))]
+    assert failed.isEmpty()
+    for time, flight, failures in (("2026-04-31", "KTL1", 1), ("2026-05-10", "KTL12345678", 1), ("2026-05-10", "KTL9", 0)):
+        departures, moved, failed = mutations.update_take_off_time(airfield, time, flight)
+        assert (moved.count(), failed.count()) == (0, failures)
+
+
+def test_hourly_occupancy(airfield):
+    # Four passengers enter nine days ahead; three leave at nine, the last half an hour later.
+    assert rows(reports.terminal_occupancy_by_hour(airfield), "terminal_number", "hour_start", "entered", "departed", "present") == \
+        [(1, at(1, 0), 4, 0, 4), (1, at(10, 9), 0, 4, 0)]
