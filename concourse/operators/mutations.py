@@ -369,23 +369,33 @@ def _apply_keyed(base: DataFrame, key: str, ref: str, events: DataFrame) -> tupl
     return kept, fresh
 
 
-def apply_passenger_changes(db: Mapping[str, DataFrame]) -> DataFrame:
-    """Customers after the feed's passenger inserts, deletes and flight changes, in seq order."""
+def passenger_events(db: Mapping[str, DataFrame]) -> DataFrame:
+    """The feed's passenger changes that name no unknown flight, one row per seq."""
     changes = changes_for(db["change_log"], CUSTOMERS, ("insert", "delete", "update"))
     valid = (_valid_flight_ref(db, changes.where(F.col("op") != "delete"))
              .unionByName(changes.where(F.col("op") == "delete")))
-    events = valid.select(F.col("row_key").alias("key"), "seq", "op", "ref_key")
+    return valid.select(F.col("row_key").alias("key"), "seq", "change_time", "op", "ref_key")
+
+
+def hangar_events(db: Mapping[str, DataFrame]) -> DataFrame:
+    """The feed's hangar changes that name a hangar and no unknown airline, one row per seq."""
+    changes = changes_for(db["change_log"], "hangars", ("insert", "delete", "update"))
+    valid = (_valid_airline_ref(db, changes.where(F.col("op") != "delete"))
+             .unionByName(changes.where(F.col("op") == "delete")))
+    return (valid.select(hangar_id_of().alias("key"), "seq", "change_time", "op", "ref_key")
+            .where(F.col("key").isNotNull()))
+
+
+def apply_passenger_changes(db: Mapping[str, DataFrame]) -> DataFrame:
+    """Customers after the feed's passenger inserts, deletes and flight changes, in seq order."""
+    events = passenger_events(db).drop("change_time")
     kept, fresh = _apply_keyed(db[CUSTOMERS], "customer_id_number", "primary_flight_num", events)
     return kept.unionByName(customers_rows(db, fresh))
 
 
 def apply_hangar_changes(db: Mapping[str, DataFrame]) -> DataFrame:
     """Hangars after the feed's leases, releases and transfers, in seq order."""
-    changes = changes_for(db["change_log"], "hangars", ("insert", "delete", "update"))
-    valid = (_valid_airline_ref(db, changes.where(F.col("op") != "delete"))
-             .unionByName(changes.where(F.col("op") == "delete")))
-    events = (valid.select(hangar_id_of().alias("key"), "seq", "op", "ref_key")
-              .where(F.col("key").isNotNull()))
+    events = hangar_events(db).drop("change_time")
     kept, fresh = _apply_keyed(db["hangars"], "hangar_id", "airline_name_abbr", events)
     return kept.unionByName(fresh)
 

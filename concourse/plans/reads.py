@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from concourse.operators import approx, counters, entitlements, itineraries, mutations, reports
+from concourse.operators import approx, counters, entitlements, history, itineraries, mutations, reports
 from concourse.sources.ingest import fill_defaults
 from concourse.sources.tables import Tables, scan_table
 
@@ -230,3 +230,13 @@ def terminal_occupancy_by_hour(spark: SparkSession, path: str) -> DataFrame:
 def reschedule_notices(spark: SparkSession, path: str) -> DataFrame:
     """Whom to tell about a changed take-off, with the old and the new time."""
     return mutations.reschedule_notices(_db(spark, path))
+
+
+def passenger_flight_moves(spark: SparkSession, path: str) -> DataFrame:
+    """Audit of counter changes: the departure each passenger update left and the one it joined."""
+    return history.passenger_flight_moves(_db(spark, path))
+
+
+def hangar_lease_history(spark: SparkSession, path: str) -> DataFrame:
+    """Who leased each hangar from when to when, for billing."""
+    return history.hangar_lease_history(_db(spark, path))
