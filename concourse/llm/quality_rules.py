@@ -1,10 +1,11 @@
 """Quality rules: plain text statistics and a likelihood ratio against trusted documents.
 
 Words and word pairs are hashed into a fixed number of buckets. Two multinomials over the
-buckets are counted, one from the trusted documents and one from the whole corpus. A
-document's score is the mean log ratio of the two over its own words and pairs: text that
-the trusted documents rarely contain scores low, whatever its length. Every document above
-one fixed score stays; nothing is drawn at random.
+buckets are counted, one from the trusted documents and one from the whole corpus, in which
+each language weighs as much as among the trusted ones. A document's score is the mean log
+ratio of the two over its own words and pairs: text that the trusted documents rarely
+contain scores low, whatever its length or language. Every document above one fixed score
+stays; nothing is drawn at random.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from concourse.session import bounded_broadcast
 
 BUCKETS = 1 << 14
 LEAST_SCORE = -0.05
+PRIOR = 10  # n-grams of a bucket that count as seen and expected alike, so that rare ones say little
 SYMBOLS = "#*$%&|<>"
 
 
@@ -28,22 +30,31 @@ def hashed_ngrams(tokens: str) -> Column:
     return F.concat(word, pair)
 
 
-def likelihood_ratios(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id",
-                      text_column: str = "text") -> list[float]:
-    """log(trusted / corpus) for each bucket; both counts start at one.
+def likelihood_ratios(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                      language_column: str = "lang") -> list[float]:
+    """log(trusted / expected) for each bucket; both counts start at ``PRIOR``.
 
-    All documents are counted. Partial aggregation leaves one row a bucket and task, and
-    the table that reaches the driver has ``BUCKETS`` rows at any input size.
+    A bucket's expected count is what the trusted documents would hold if each language's
+    were drawn at random from that language. So a language with few trusted documents, or
+    none, scores near 0 instead of low. Nulls are a language of their own.
+
+    All documents are counted. Partial aggregation leaves one row a language, bucket and
+    task, and the driver gets at most ``BUCKETS`` rows at any input size.
     """
     marks = bounded_broadcast(trusted.select(F.col(id_column).alias("id")).distinct().withColumn("good", F.lit(1)))
-    tokens = docs.select(F.col(id_column).alias("id"), words(whole_text(text_column)).alias("w")).join(marks, "id", "left")
-    counts = tokens.select("good", F.explode(hashed_ngrams("w")).alias("bucket")) \
-        .groupBy("bucket").agg(F.count("*").alias("corpus"), F.count("good").alias("trusted"))
-    buckets = docs.sparkSession.range(BUCKETS).withColumnRenamed("id", "bucket")
-    full = saved(buckets.join(counts, "bucket", "left").fillna(0), "ngram_counts")
-    sums = full.agg(F.sum("corpus").alias("c"), F.sum("trusted").alias("t")).first()
-    ratio = F.log((F.col("trusted") + 1) / (sums["t"] + BUCKETS)) - F.log((F.col("corpus") + 1) / (sums["c"] + BUCKETS))
-    return [row[1] for row in full.select("bucket", ratio).orderBy("bucket").collect()]
+    tokens = docs.select(F.col(id_column).alias("id"), F.col(language_column).alias("lang"),
+                         words(whole_text(text_column)).alias("w")).join(marks, "id", "left")
+    counts = saved(tokens.select("lang", "good", F.explode(hashed_ngrams("w")).alias("bucket"))
+                   .groupBy("lang", "bucket").agg(F.count("*").alias("corpus"), F.count("good").alias("trusted")), "ngram_counts")
+    shares = counts.groupBy(F.col("lang").alias("of")).agg((F.sum("trusted") / F.sum("corpus")).alias("share"))
+    expected = counts.join(bounded_broadcast(shares), F.col("lang").eqNullSafe(F.col("of"))) \
+        .groupBy("bucket").agg(F.sum("trusted").alias("trusted"), F.collect_list(F.col("corpus") * F.col("share")).alias("parts"))
+    # Sorted, so that the sum is the same to the last digit in every run.
+    total = F.aggregate(F.sort_array("parts"), F.lit(0.0), lambda sum_, part: sum_ + part)
+    ratios = [0.0] * BUCKETS
+    for bucket, ratio in expected.select("bucket", F.log((F.col("trusted") + PRIOR) / (total + PRIOR))).collect():
+        ratios[bucket] = ratio
+    return ratios
 
 
 def _repeated_words(ranked: str) -> Column:
@@ -93,8 +104,8 @@ def judge(docs: DataFrame, ratios: list[float], least: float = LEAST_SCORE, text
 
 def quality_verdicts(spark: SparkSession, path: str) -> DataFrame:
     """The counts and the verdict for every document, with good labelled ones as trusted."""
-    docs = documents(spark, path).select("doc_id", "text")
+    docs = documents(spark, path)
     trusted = spark.read.parquet(f"{path.rstrip('/')}/labels.parquet").filter("quality = 1")
-    return judge(docs, likelihood_ratios(docs, trusted)) \
+    return judge(docs.select("doc_id", "text"), likelihood_ratios(docs, trusted)) \
         .select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                 "kept", "score")
