@@ -108,7 +108,8 @@ def mix_to_weights(docs: DataFrame, levels: Sequence[str], weights: Mapping[tupl
                    .filter("s.start < b.rest and s.start + s.held >= b.rest").select("s.*", "b.rest"), "border_slices")
     inside = sizes.alias("s").join(bounded_broadcast(border).alias("b"), same("b") & F.expr("s.slice = b.slice")) \
         .select("s.*", "b.start", "b.rest")
-    before = F.sum("size").over(Window.partitionBy(*names).orderBy("place")) - F.col("size") + F.col("start")
+    earlier = Window.partitionBy(*names).orderBy("place").rangeBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("size").over(earlier), F.lit(0)) + F.col("start")
     cuts = inside.withColumn("before", before).filter("before < rest").groupBy(*names).agg(F.max("place").alias("cut"))
     choice = saved(budgets.alias("s").join(cuts.alias("c"), same("c"), "left").select("s.*", "c.cut"), "source_cuts")
     chosen = packed.alias("s").join(bounded_broadcast(choice).alias("c"), same("c")) \
