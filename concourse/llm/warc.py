@@ -4,6 +4,9 @@ An archive begins with a skippable frame that holds its dictionary; each record
 of its own. Spark's own writers and readers move the files, so archives can lie in any
 store that Spark reaches. The writer ends each line of its text files with an empty
 skippable frame, which decoders pass over, so the files are plain ``.warc.zst`` content.
+
+The reader takes archives of other writers too: all record types, with or without HTTP
+headers, chunked bodies, frames of unstated size and records that share or span frames.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from __future__ import annotations
 import re
 from base64 import b32decode, b32encode
 from collections.abc import Iterator
-from hashlib import sha1
+from hashlib import md5, sha1, sha256, sha512
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -29,7 +32,9 @@ LEAST_REVISIT_BYTES = 1000
 DICTIONARY_BYTES = 16_384
 SAMPLES = 400
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-RECORD = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
+HASHES = {"md5": md5, "sha1": sha1, "sha256": sha256, "sha-256": sha256, "sha512": sha512, "sha-512": sha512}
+RECORD = "page_id long, record_id string, url string, record_type string, refers_to long, refers_to_id string, " \
+         "payload_bytes long, payload_digest string, payload binary"
 
 
 def make_dictionary(samples: list[bytes]) -> bytes:
@@ -82,8 +87,33 @@ def frames(archive: bytes) -> Iterator[tuple[bytes, memoryview]]:
 
 
 def _headers(lines: bytes) -> dict[str, str]:
-    pairs = (line.split(":", 1) for line in lines.decode().split("\r\n")[1:])
-    return {key.lower(): value.strip() for key, value in pairs}
+    """The fields below the first line, by lower-case name; indented lines continue a field."""
+    unfolded = re.sub(r"\r?\n[ \t]+", " ", lines.decode("utf-8", "replace"))
+    pairs = (line.partition(":") for line in re.split(r"\r?\n", unfolded)[1:])
+    return {key.strip().lower(): value.strip() for key, _, value in pairs}
+
+
+def _digest(stated: str) -> tuple[str, str]:
+    """The algorithm and the hex digits of a digest, which may be written in hex or base 32."""
+    kind, _, value = stated.partition(":")
+    kind = kind.lower()
+    if kind in HASHES and len(value) != 2 * HASHES[kind]().digest_size:
+        value = b32decode(value.upper().rstrip("=") + "=" * (-len(value.rstrip("=")) % 8)).hex()
+    return kind, value.lower() if kind in HASHES else value
+
+
+def _unchunked(body: bytes) -> bytes:
+    """The joined chunks of an HTTP body; a body that is not chunked, whatever its header says, stays."""
+    parts, at = [], 0
+    while head := re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n").match(body, at):
+        size = int(head[1], 16)
+        if size == 0:
+            return b"".join(parts)
+        parts.append(body[head.end():head.end() + size])
+        at = head.end() + size + 2
+        if body[at - 2:at] != b"\r\n":
+            break
+    return body
 
 
 def _page(name: str | None) -> int | None:
@@ -91,35 +121,72 @@ def _page(name: str | None) -> int | None:
     return int(number[1]) if number else None
 
 
+def _record_size(data: bytearray) -> int | None:
+    """The bytes of the first record, or None where its header does not end in ``data``."""
+    end = data.find(b"\r\n\r\n")
+    if end < 0:
+        return None
+    return end + 8 + _content_length(_headers(bytes(data[:end])))
+
+
+def _content_length(fields: dict[str, str]) -> int:
+    length = fields.get("content-length", "")
+    if not re.fullmatch("[0-9]+", length):
+        raise ValueError(f"{fields.get('warc-record-id')}: the header states no length")
+    return int(length)
+
+
 def parse_record(record: bytes) -> tuple:
-    """The columns of ``RECORD``; raises ValueError where headers, lengths or digests disagree."""
+    """The columns of ``RECORD``; raises ValueError where headers, lengths or digests disagree.
+
+    The payload is the body of an HTTP message, without chunk marks, and the whole block of
+    any other record. A revisit has none; its size and digest are those that it states.
+    Digests are in hex, with their algorithm before them unless it is SHA-1. Payloads that
+    were cut short or split over records are not held against theirs.
+    """
     head, gap, rest = record.partition(b"\r\n\r\n")
     if not (gap and head.startswith(b"WARC/1.")):
         raise ValueError("a record has no WARC header")
     fields = _headers(head)
-    length = int(fields.get("content-length", -1))
+    name, length = fields.get("warc-record-id"), _content_length(fields)
     if len(rest) != length + 4 or rest[length:] != b"\r\n\r\n":
-        raise ValueError(f"{fields.get('warc-record-id')}: the block has not the {length} bytes that its header states")
-    http, _, payload = rest[:length].partition(b"\r\n\r\n")
-    size, kind = int(_headers(http)["content-length"]), fields["warc-type"]
-    digest = b32decode(fields["warc-payload-digest"].removeprefix("sha1:")).hex()
-    if kind == "response" and (len(payload) != size or sha1(payload).hexdigest() != digest):
-        raise ValueError(f"{fields['warc-record-id']}: the payload is not the one that its header states")
-    return (_page(fields["warc-record-id"]), fields.get("warc-target-uri"), kind, _page(fields.get("warc-refers-to")),
-            size, digest, payload if kind == "response" else None)
+        raise ValueError(f"{name}: the block has not the {length} bytes that its header states")
+    stored = payload = rest[:length]
+    kind, http = fields.get("warc-type"), {}
+    if fields.get("content-type", "").lower().startswith("application/http") and kind != "continuation":
+        lines, *body = re.split(rb"\r?\n\r?\n", stored, maxsplit=1)
+        http, stored = _headers(lines), body[0] if body else b""
+        payload = _unchunked(stored) if http.get("transfer-encoding", "").lower().endswith("chunked") else stored
+    algorithm, digest = _digest(fields.get("warc-payload-digest", f"sha1:{sha1(payload).hexdigest()}"))
+    whole = kind != "revisit" and not fields.keys() & {"warc-truncated", "warc-segment-number"}
+    # Some writers take the digest of a chunked body with its chunk marks.
+    if whole and algorithm in HASHES and digest not in (HASHES[algorithm](data).hexdigest() for data in (payload, stored)):
+        raise ValueError(f"{name}: the payload is not the one that its header states")
+    size, refers_to = len(payload), fields.get("warc-refers-to")
+    if kind == "revisit":
+        size = int(http["content-length"]) if http.get("content-length", "").isdecimal() else None
+        payload, digest = None, digest if "warc-payload-digest" in fields else None
+    if digest is not None and algorithm != "sha1":
+        digest = f"{algorithm}:{digest}"
+    return _page(name), name, fields.get("warc-target-uri"), kind, _page(refers_to), refers_to, size, digest, payload
 
 
 def read_records(archive: bytes) -> Iterator[tuple]:
     """The records of one archive, decoded frame by frame."""
-    decoder = zstandard.ZstdDecompressor()
+    decoder, held = zstandard.ZstdDecompressor(), bytearray()
     for at, (magic, content) in enumerate(frames(archive)):
         if magic == FRAME:
-            yield parse_record(decoder.decompress(content))
+            held += decoder.decompressobj().decompress(content)
+            while held and (size := _record_size(held)) is not None and size <= len(held):
+                yield parse_record(bytes(held[:size]))
+                del held[:size]
         elif at == 0 and magic == DICTIONARY:
             dictionary = bytes(content)
             if dictionary[:4] == FRAME:
-                dictionary = zstandard.ZstdDecompressor().decompress(dictionary)
+                dictionary = zstandard.ZstdDecompressor().decompressobj().decompress(dictionary)
             decoder = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
+    if held:
+        raise ValueError("the last record is cut off")
 
 
 def _write_frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,8 +231,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     One task reads an archive at a time and holds it whole; its records leave in small batches.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
-        names = [column.split()[0] for column in RECORD.split(", ")]
+        names, types = zip(*(column.split() for column in RECORD.split(", ")))
+        kinds = [{"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}[kind] for kind in types]
 
         def packed(rows: list[tuple]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)], names)

@@ -38,3 +38,32 @@ def test_damage_is_reported():
     assert [row[0] for row in warc.read_records(frame + frame)] == [1, 1]
     with pytest.raises(ValueError):
         list(warc.read_records(frame + frame[:-2]))
+
+
+def test_archives_of_other_writers(spark, tmp_path):
+    """Records as crawlers write them, made up for the test; some share a frame and one spans two."""
+    def record(kind: str, block: bytes, *fields: str) -> bytes:
+        head = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:uuid:{kind}>", *fields, f"Content-Length: {len(block)}"]
+        return "\r\n".join([*head, "", ""]).encode() + block + b"\r\n\r\n"
+
+    http, sha = "Content-Type: application/http; msgtype=", hashlib.sha256(b"Hello, world").hexdigest()
+    chunked = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n5\r\nHello\r\n7;x=y\r\n, world\r\n0\r\n\r\n"
+    records = [record("warcinfo", b"software: a crawler\r\n", "Content-Type: application/warc-fields"),
+               record("request", b"GET / HTTP/1.1\r\nHost: a.example\r\n\r\n", http + "request"),
+               record("response", chunked, http + "response", f"WARC-Payload-Digest: sha256:{sha}"),
+               record("metadata", b"", "WARC-Refers-To: <urn:uuid:response>"),
+               record("revisit", b"", "WARC-Refers-To: <urn:uuid:response>", f"WARC-Payload-Digest: sha256:{sha}")]
+
+    def frame(data: bytes) -> bytes:
+        stream = warc.zstandard.ZstdCompressor().compressobj()  # states no content size
+        return stream.compress(data) + stream.flush()
+
+    parts = [records[0], records[1] + records[2][:90], records[2][90:], records[3] + records[4]]
+    (tmp_path / "crawl.warc.zst").write_bytes(b"".join(map(frame, parts)))
+    rows = warc.read_archives(spark, str(tmp_path)).collect()
+    assert [(row.record_type, row.payload and bytes(row.payload), row.payload_bytes) for row in rows] == [
+        ("warcinfo", b"software: a crawler\r\n", 21), ("request", b"", 0), ("response", b"Hello, world", 12),
+        ("metadata", b"", 0), ("revisit", None, None)]
+    assert [row.record_id for row in rows] == [f"<urn:uuid:{row.record_type}>" for row in rows]
+    assert [row.refers_to_id for row in rows] == [None] * 3 + ["<urn:uuid:response>"] * 2
+    assert rows[2].payload_digest == rows[4].payload_digest == f"sha256:{sha}"
