@@ -12,15 +12,15 @@ from concourse.llm.common import documents, saved, without_ids
 from concourse.llm.exact_dedup import without_exact_duplicates
 from concourse.llm.jaccard_join import near_duplicate_groups
 from concourse.llm.mixing import WEIGHTS, length_domain, mix_to_weights
-from concourse.llm.quality_classifier import score_quality
+from concourse.llm.quality_classifier import is_held_out, score_quality
 from concourse.llm.sentencepiece_codec import piece_ids
 
 LEAST_QUALITY = 0.3
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier does not reject."""
-    labels = spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet")
+    """Documents that the quality classifier does not reject; held-out labels stay unseen, to judge it by."""
+    labels = spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet").filter(~is_held_out())
     scores = score_quality(docs, labels)
     return without_ids(docs, saved(scores.filter(scores.score < LEAST_QUALITY).select("doc_id"), "rejected"))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from zlib import crc32
+
 import corpus_pipeline
 
 
@@ -34,6 +36,16 @@ def test_stages_drop_copies_and_keep_the_rest(spark, tmp_path):
     assert kept["near duplicates"] == kept["exact dedup"] - {14}
 
 
+def test_held_out_labels_are_not_learned(spark, tmp_path):
+    """Only held-out documents are labelled bad, so nothing can be learned against them."""
+    held_out = [crc32(str(i).encode()) % 5 == 0 for i in range(60)]
+    docs = spark.createDataFrame([(i, "bad worse worst " * 20 if held else text(1000 * i)) for i, held in enumerate(held_out)],
+                                 "doc_id long, text string")
+    spark.createDataFrame([(i, int(not held)) for i, held in enumerate(held_out)], "doc_id long, quality int") \
+        .write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.keep_good_quality(spark, docs, str(tmp_path)).count() == 60
+
+
 def test_whole_run(spark, tmp_path):
     path = str(tmp_path)
     write_tables(spark, path, [text(1000 * i) for i in range(20)])
