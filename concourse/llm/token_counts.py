@@ -46,10 +46,10 @@ def section_counts(parts: Sequence[str], encoding: tiktoken.Encoding, widths: np
     ids = np.asarray(encoding.encode_ordinary(text))
     first = characters[np.cumsum(widths[ids]) - widths[ids]]
     breaks = characters[np.flatnonzero(raw == 10)] + 1
-    starts = np.concatenate(([0], breaks[breaks < len(text)]))
+    opens = np.cumsum([0, *(len(part) + 1 for part in parts[:-1])])
+    starts = np.union1d(opens, breaks[breaks < len(text)])  # an empty last part begins at the text's end
     ends = np.append(starts[1:], len(text))
     counts = np.bincount(np.searchsorted(starts, first, "right") - 1, minlength=len(starts))
-    opens = np.cumsum([0, *(len(part) + 1 for part in parts[:-1])])
     fields = np.searchsorted(opens, starts, "right") - 1
     within = np.arange(len(starts)) - np.searchsorted(fields, fields, "left")
     return list(zip(fields.tolist(), within.tolist(), starts.tolist(), ends.tolist(), counts.tolist()))
