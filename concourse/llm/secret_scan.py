@@ -11,11 +11,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concourse.llm.common import documents, saved, whole_text
 from concourse.llm.exact_dedup import one_of_each
+from concourse.session import shared_dir
 
 
 class Rule(NamedTuple):
@@ -43,6 +45,7 @@ MORE_RULES = (
 )
 RULES = BASE_RULES + MORE_RULES
 SPANS = "array<struct<start:int,order:int,end:int,kind:string>>"
+LEDGER = "secret_ledger"
 
 
 def spans_of(rule: Rule, order: int, text: str = "text") -> Column:
@@ -92,6 +95,20 @@ def scan_new_contents(versions: DataFrame, ledger: DataFrame | None = None, rule
     return due.select("blob", "rules", F.concat(*searched).alias("spans"))
 
 
+def earlier_ledger(spark: SparkSession) -> DataFrame | None:
+    """The ledger rows of all runs so far, or None before the first.
+
+    Each run adds a folder of its own, so runs side by side do not disturb each other.
+    """
+    try:
+        return spark.read.schema(f"blob string, rules array<string>, spans {SPANS}") \
+            .option("recursiveFileLookup", "true").parquet(f"{shared_dir(spark)}/concourse/{LEDGER}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def findings(versions: DataFrame, ledger: DataFrame, rules: Sequence[Rule] = RULES, id_column: str = "doc_id",
              text_column: str = "text") -> DataFrame:
     """``id_column`` and the ``spans`` that the current rules found, for every version."""
@@ -109,9 +126,11 @@ def _listed(spans: Column) -> Column:
 
 
 def document_secrets(spark: SparkSession, path: str) -> DataFrame:
-    """Counts and positions of secrets in every document."""
+    """Counts and positions of secrets in every document; only texts new to the ledger are searched."""
     docs = documents(spark, path).select("doc_id", "text")
-    found = findings(docs, saved(scan_new_contents(docs), "secret_ledger"))
+    earlier = earlier_ledger(spark)
+    added = saved(scan_new_contents(docs, earlier), LEDGER)
+    found = findings(docs, added if earlier is None else earlier.unionByName(added))
     base = F.filter("spans", lambda s: s["order"] < len(BASE_RULES))
 
     def count(kind: str) -> Column:
