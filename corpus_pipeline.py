@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from concourse.llm.common import documents, saved, without_ids
+from concourse.llm.common import documents, packed_row, saved, without_ids
 from concourse.llm.exact_dedup import without_exact_duplicates
 from concourse.llm.jaccard_join import near_duplicate_groups
-from concourse.llm.mixing import WEIGHTS, length_domain, mix_to_weights
+from concourse.llm.mixing import WEIGHTS, length_domain, mix_to_weights, word_count
 from concourse.llm.quality_classifier import is_held_out, score_quality
 from concourse.llm.sentencepiece_codec import piece_ids
 
@@ -38,8 +38,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents by the target weights of domains, languages and sources, each at most once."""
-    mixed = mix_to_weights(docs.withColumn("domain", length_domain()), ("domain", "lang", "source"), WEIGHTS, max_epochs=1)
-    return mixed.select(docs.columns)
+    packed = docs.select(packed_row(docs), "doc_id", length_domain().alias("domain"), "lang", "source")
+    mixed = mix_to_weights(packed, ("domain", "lang", "source"), WEIGHTS, max_epochs=1, tokens=word_count("row.text"))
+    return mixed.select("row.*")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ def text(start: int, words: int = 80) -> str:
 
 
 def write_tables(spark, path: str, texts: list[str | None]) -> None:
-    docs = [(i, t, "en" if i % 2 else None, "web", len(t or ""), "x") for i, t in enumerate(texts)]
-    spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars long, epoch string") \
+    docs = [(i, t, "en" if i % 2 else None, "web", len(t or ""), "x", "y") for i, t in enumerate(texts)]
+    spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars long, epoch string, domain string") \
         .write.parquet(f"{path}/documents.parquet")
     spark.createDataFrame([(i, 1, 0) for i in range(len(texts))], "doc_id long, quality int, toxic int") \
         .write.parquet(f"{path}/labels.parquet")
@@ -26,14 +26,17 @@ def test_stages_drop_copies_and_keep_the_rest(spark, tmp_path):
     write_tables(spark, path, [*distinct, distinct[0].upper(), distinct[1], near, None, ""])
     docs = spark.read.parquet(f"{path}/documents.parquet")
     kept = {}
-    for name, stage in corpus_pipeline.STAGES[:3]:
+    for name, stage in corpus_pipeline.STAGES[:4]:
         docs = stage(spark, docs, path)
-        assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars", "epoch"]
-        kept[name] = {row.doc_id for row in docs.collect()}
+        assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars", "epoch", "domain"]
+        rows = docs.collect()
+        assert {(row.epoch, row.domain) for row in rows} == {("x", "y")}
+        kept[name] = {row.doc_id for row in rows}
     assert kept["quality classifier"] == set(range(17))
     # Of equal texts the largest id stays; of near copies the smallest.
     assert kept["exact dedup"] == set(range(17)) - {0, 1, 15}
     assert kept["near duplicates"] == kept["exact dedup"] - {14}
+    assert kept["source mixture"] < kept["near duplicates"]
 
 
 def test_held_out_labels_are_not_learned(spark, tmp_path):
