@@ -86,6 +86,17 @@ def refresh_counters(db: Mapping[str, DataFrame]) -> DataFrame:
     return departures.unionByName(airlines)
 
 
+def stored_counters(departures: DataFrame, airline: DataFrame) -> DataFrame:
+    """The rows of ``refresh_counters``, from tables that were just written with their counters."""
+    by_departure = departures.select(F.lit("secondary_flight_details").alias("table_name"),
+                                     F.col("general_flight_num").alias("row_key"),
+                                     F.col("customers_in_airport").alias("counter"))
+    by_airline = airline.where("name_abbr is not null").select(
+        F.lit("airline").alias("table_name"), F.col("name_abbr").alias("row_key"),
+        F.col("number_of_hangars_leased").alias("counter"))
+    return by_departure.unionByName(by_airline).dropDuplicates(["table_name", "row_key"])
+
+
 PASSENGERS_PER_DEPARTURE_SQL = """
 SELECT d.general_flight_num, CAST(COALESCE(p.n, 0) AS INTEGER) AS customers_in_airport
 FROM secondary_flight_details d

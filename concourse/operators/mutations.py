@@ -422,38 +422,45 @@ def insert_batches(db: Mapping[str, DataFrame]) -> DataFrame:
                  (F.max(F.greatest(F.col("bad"), (F.col("copies") > 1).cast("int"))) == 0).alias("ok")))
 
 
-def shared_id_edges(db: Mapping[str, DataFrame]) -> DataFrame:
-    """(earlier, later) pairs of batch dates that insert a common passenger id.
-
-    A later batch is blocked when any earlier batch holding one of its ids was
-    accepted, so every earlier date of an id is paired with every later one. Pairs
-    are built inside each id's row from its (date-bounded) list of dates and then
-    made distinct, so the result is bounded by the number of dates squared.
+def accept_batches(db: Mapping[str, DataFrame], sound: set[dt.date]) -> set[dt.date]:
+    """The dates accepted when batches are taken in date order.
+
+    ``sound`` has the dates without a fault of their own. A sound batch is still refused when
+    an earlier accepted one holds an id of its own. Dates are settled in rounds: one is
+    accepted once it is the first date left for each of its ids, and refused once an accepted
+    date comes first for any. Each round settles the earliest open date at least. Only ids
+    on several sound dates take part, and only one row per date reaches the driver.
     """
     inserts = (changes_for(db["change_log"], CUSTOMERS, ("insert",))
                .select("row_key", F.to_date("change_time").alias("batch_date")))
-    pairs = F.expr("flatten(transform(dates, (e, i) -> transform("
-                   "slice(dates, i + 2, size(dates) - i - 1), "
-                   "l -> named_struct('earlier', e, 'later', l))))")
-    return (inserts.groupBy("row_key").agg(F.sort_array(F.collect_set("batch_date")).alias("dates"))
-            .where(F.size("dates") > 1)
-            .select(F.explode(pairs).alias("p"))
-            .select("p.earlier", "p.later").distinct())
+    shared = checkpointed(inserts.where(F.col("batch_date").isin(sound)).groupBy("row_key")
+                          .agg(F.sort_array(F.collect_set("batch_date")).alias("dates")).where(F.size("dates") > 1)
+                          .select("dates").distinct()) if sound else None
+    accepted: set[dt.date] = set()
+    open_dates = set(sound)
+    while open_dates:
+        left = F.filter("dates", lambda date: date.isin(accepted | open_dates))
+        state = (shared.select(left.alias("dates")).select(F.col("dates")[0].alias("first"), F.explode("dates").alias("date"))
+                 .groupBy("date").agg(F.min(F.col("first") == F.col("date")).alias("leads"),
+                                      F.max((F.col("first") != F.col("date")) & F.col("first").isin(accepted)).alias("beaten"))
+                 .collect())
+        waiting = {row["date"] for row in state if not row["leads"]}
+        beaten = {row["date"] for row in state if row["beaten"]}
+        accepted |= open_dates - waiting
+        open_dates = (open_dates & waiting) - beaten
+    return accepted
 
 
-def accept_batches(batches: list, edges: list) -> dict:
-    """Accept batches in date order unless faulty or sharing an id with an accepted one.
+def operations(db: Mapping[str, DataFrame], as_of: str | dt.datetime) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Departures, flights and passengers, and hangars, after the whole feed and then the purge.
 
-    ``batches`` are (batch_date, ok) pairs and ``edges`` (earlier, later) pairs;
-    both are per-date summaries, bounded by the calendar, not by the data.
+    Passenger and hangar changes are judged by the flights and airlines stored at the start;
+    the purge goes by the take-off times that the feed left.
     """
-    earlier: dict = {}
-    for e, later in edges:
-        earlier.setdefault(later, set()).add(e)
-    accepted: dict = {}
-    for date, ok in sorted(batches, key=lambda b: b[0]):
-        accepted[date] = bool(ok) and not any(accepted.get(e) for e in earlier.get(date, ()))
-    return accepted
+    changed = _replaced(db, **{CUSTOMERS: apply_passenger_changes(db),
+                               DEPARTURES: apply_take_off_winners(db[DEPARTURES], checkpointed(take_off_winners(db)))})
+    kept, _ = purge_departures(changed, as_of)
+    return kept, apply_hangar_changes(db)
 
 
 _PER_DEP_SQL = """(SELECT f.general_flight_num, COUNT(*) AS n
@@ -579,7 +586,7 @@ ADD_HANGARS_SQL = _HANGAR_COUNT_SQL.format(hangars="""(
   UNION ALL
   SELECT arg_min_null(ref_key, seq) FROM (
     SELECT DISTINCT seq, TRY_CAST(row_key AS BIGINT) AS hangar_id, ref_key FROM change_log
-    WHERE table_name = 'hangars' AND op = 'insert' AND regexp_full_match(row_key, '-?[0-9]{1,18}')
+    WHERE table_name = 'hangars' AND op = 'insert' AND regexp_full_match(row_key, '-?[0-9]{1,19}')
       AND (ref_key IS NULL OR ref_key IN (SELECT name_abbr FROM airline WHERE name_abbr IS NOT NULL))
       AND TRY_CAST(row_key AS BIGINT) NOT IN (SELECT hangar_id FROM hangars))
   GROUP BY hangar_id)""")
@@ -587,7 +594,7 @@ ADD_HANGARS_SQL = _HANGAR_COUNT_SQL.format(hangars="""(
 REMOVE_HANGARS_SQL = _HANGAR_COUNT_SQL.format(hangars="""(
   SELECT * FROM hangars WHERE hangar_id NOT IN (
     SELECT TRY_CAST(row_key AS BIGINT) FROM change_log WHERE table_name = 'hangars' AND op = 'delete'
-      AND regexp_full_match(row_key, '-?[0-9]{1,18}')))""")
+      AND regexp_full_match(row_key, '-?[0-9]{1,19}')))""")
 
 
 def insert_rows(db: Mapping[str, DataFrame], table: str, rows: DataFrame) -> tuple[DataFrame | None, DataFrame]:

@@ -4,6 +4,9 @@ Each takes ``(spark, path)`` plus parameters and an optional ``out_dir`` (defaul
 ``<spark.checkpoint.dir>/concourse``). Changed tables go to a new run folder and are
 committed together (see ``sources.publish``), and the returned frame is read back
 from what was written, so the answer a caller sees is exactly what was persisted.
+
+``path`` is a folder of tables or the folder ``<out_dir>/<job>`` of an earlier job; jobs
+then go on from its newest run, which also leads to the tables that it left alone.
 """
 
 from __future__ import annotations
@@ -14,11 +17,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from concourse.operators import counters, integrity, itineraries, mutations
+from concourse.operators import counters, integrity, itineraries, mutations, repair
 from concourse.plans.reads import _db
-from concourse.session import job_dir
+from concourse.session import job_root
 from concourse.sources import evolution, ingest, load, publish
 from concourse.sources.schemas import AIRPORT_TABLES
+from concourse.sources.tables import TAKEN_CHANGES, Tables
 
 NINE = list(AIRPORT_TABLES)
 
@@ -50,7 +54,7 @@ def check_domains(spark: SparkSession, path: str) -> DataFrame:
 
 def integrity_report(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
     """Write every violation of every declared rule and return the written report."""
-    root = job_dir(spark, "integrity_report", out_dir)
+    root = job_root(spark, "integrity_report", out_dir)
     run = publish.write_table_set(spark, {"violations": integrity.integrity_report(_db(spark, path))}, root)
     return publish.read_back(spark, run, "violations")
 
@@ -75,7 +79,7 @@ def load_airport_tables(spark: SparkSession, path: str, out_dir: str | None = No
          "customers": w["customers"]})
     typed["airline"] = lambda w: counters.with_hangar_counter({"airline": airline, "hangars": w["hangars"]})
     quarantine = {f"quarantine_{n}": t.where(F.size("rules") > 0) for n, t in tagged.items()}
-    root = job_dir(spark, "load_airport_tables", out_dir)
+    root = job_root(spark, "load_airport_tables", out_dir)
     run = publish.write_table_set(spark, {**typed, **quarantine}, root)
     publish.register(spark, namespace, run, NINE)
     return load.load_summary(tagged)
@@ -88,12 +92,12 @@ def publish_airport_tables(spark: SparkSession, path: str, out_dir: str | None =
     tables = {n: db[n] for n in NINE}
     tables["secondary_flight_details"] = counters.with_passenger_counter(db)
     tables["airline"] = counters.with_hangar_counter(db)
-    return publish.publish_tables(spark, tables, namespace, job_dir(spark, "publish_airport_tables", out_dir))
+    return publish.publish_tables(spark, tables, namespace, job_root(spark, "publish_airport_tables", out_dir))
 
 
 def export_itineraries(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
     """Write every itinerary into one sub-folder per take-off date; count rows per folder."""
-    root = (out_dir or job_dir(spark, "export_itineraries")).rstrip("/")
+    root = (out_dir or job_root(spark, "export_itineraries")).rstrip("/")
     _, counts = publish.export_by_date(spark, itineraries.your_flight_details(_db(spark, path)), root)
     return counts
 
@@ -101,15 +105,15 @@ def export_itineraries(spark: SparkSession, path: str, out_dir: str | None = Non
 def refresh_counters(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
     """Recount both counters over all keys; write departures and airlines with them."""
     db = _db(spark, path)
-    root = job_dir(spark, "refresh_counters", out_dir)
+    root = job_root(spark, "refresh_counters", out_dir)
     run = publish.write_table_set(spark, {
         "secondary_flight_details": counters.with_passenger_counter(db),
         "airline": counters.with_hangar_counter(db),
-        "counters": counters.refresh_counters(db)}, root)
+        "counters": counters.refresh_counters(db)}, root, base=db)
     return publish.read_back(spark, run, "counters")
 
 
-def _write_chain(spark, kept: dict, job: str, out_dir: str | None) -> str:
+def _write_chain(spark, db: Tables, kept: dict, job: str, out_dir: str | None) -> str:
     """Write the three chained tables together, departures last with counters recounted
     from the written flights and passengers."""
     tables = {n: df for n, df in kept.items() if n != "secondary_flight_details"}
@@ -117,33 +121,36 @@ def _write_chain(spark, kept: dict, job: str, out_dir: str | None) -> str:
     tables["secondary_flight_details"] = lambda w: counters.with_passenger_counter(
         {"secondary_flight_details": departures, "flight_details": w["flight_details"],
          "customers": w["customers"]})
-    return publish.write_table_set(spark, tables, job_dir(spark, job, out_dir))
+    return publish.write_table_set(spark, tables, job_root(spark, job, out_dir), base=db)
 
 
 def purge_departures(spark: SparkSession, path: str, as_of: str | dt.datetime = "2026-06-09 12:00:00",
                      out_dir: str | None = None) -> DataFrame:
     """Retention: drop departures dated on or before as_of's day, with flights and passengers."""
-    kept, summary = mutations.purge_departures(_db(spark, path), as_of)
-    run = _write_chain(spark, {**kept, "summary": summary}, "purge_departures", out_dir)
+    db = _db(spark, path)
+    kept, summary = mutations.purge_departures(db, as_of)
+    run = _write_chain(spark, db, {**kept, "summary": summary}, "purge_departures", out_dir)
     return publish.read_back(spark, run, "summary").orderBy("_order").drop("_order")
 
 
 def delete_cascade(spark: SparkSession, path: str, level: str = "secondary_flight_details",
                    keys=("D0000000",), out_dir: str | None = None) -> DataFrame:
     """Delete departures or flights by key, cascading to flights and passengers."""
-    kept, summary = mutations.delete_cascade(_db(spark, path), level, keys)
-    run = _write_chain(spark, {**kept, "summary": summary}, "delete_cascade", out_dir)
+    db = _db(spark, path)
+    kept, summary = mutations.delete_cascade(db, level, keys)
+    run = _write_chain(spark, db, {**kept, "summary": summary}, "delete_cascade", out_dir)
     return publish.read_back(spark, run, "summary")
 
 
 def delete_restrict(spark: SparkSession, path: str, parent: str = "terminal", keys=(15, 16),
                     out_dir: str | None = None) -> DataFrame:
     """Blockers of the requested delete; the parent table is rewritten only if none."""
-    blockers, remaining = mutations.delete_restrict(_db(spark, path), parent, keys)
+    db = _db(spark, path)
+    blockers, remaining = mutations.delete_restrict(db, parent, keys)
     tables = {"blockers": blockers}
     if remaining is not None:
         tables[parent] = remaining
-    run = publish.write_table_set(spark, tables, job_dir(spark, "delete_restrict", out_dir))
+    run = publish.write_table_set(spark, tables, job_root(spark, "delete_restrict", out_dir), base=db)
     return publish.read_back(spark, run, "blockers")
 
 
@@ -158,7 +165,7 @@ def apply_take_off_changes(spark: SparkSession, path: str, out_dir: str | None =
     run = publish.write_table_set(spark, {
         "secondary_flight_details": mutations.apply_take_off_changes(db),
         "rejected_requests": mutations.take_off_change_errors(db)},
-        job_dir(spark, "apply_take_off_changes", out_dir))
+        job_root(spark, "apply_take_off_changes", out_dir), base=db)
     return publish.read_back(spark, run, "secondary_flight_details")
 
 
@@ -169,9 +176,11 @@ def update_take_off_time(spark: SparkSession, path: str, flight: str | None = No
     Writes the departures, the moved flight numbers (returned) and a failed call, whose
     message is logged too.
     """
-    departures, moved, failed = mutations.update_take_off_time(_db(spark, path), new_take_off_time, flight)
+    db = _db(spark, path)
+    departures, moved, failed = mutations.update_take_off_time(db, new_take_off_time, flight)
     run = publish.write_table_set(spark, {"secondary_flight_details": departures, "moved_flights": moved,
-                                          "rejected_requests": failed}, job_dir(spark, "update_take_off_time", out_dir))
+                                          "rejected_requests": failed},
+                                  job_root(spark, "update_take_off_time", out_dir), base=db)
     for row in publish.read_back(spark, run, "rejected_requests").collect():
         logging.getLogger(__name__).error("%s: %s", row["row_key"], row["message"])
     return publish.read_back(spark, run, "moved_flights")
@@ -183,7 +192,7 @@ def _write_customers(spark, db, customers: DataFrame, job: str, out_dir: str | N
         "customers": customers,
         "secondary_flight_details": lambda w: counters.with_passenger_counter(
             db.replace(customers=w["customers"]))},
-        job_dir(spark, job, out_dir))
+        job_root(spark, job, out_dir), base=db)
 
 
 def apply_passenger_changes(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
@@ -203,11 +212,11 @@ def update_rows(spark: SparkSession, path: str, out_dir: str | None = None) -> D
 def add_passengers(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
     """Append the feed's new passengers and return the recounted departure counters."""
     db = _db(spark, path)
-    added = mutations.added_passengers(db)
-    run = publish.write_table_set(spark, {"customers_added": added},
-                                  job_dir(spark, "add_passengers", out_dir))
-    customers = db["customers"].unionByName(publish.read_back(spark, run, "customers_added"))
-    return counters.passengers_per_departure(db.replace(customers=customers))
+    run = publish.write_table_set(spark, {"secondary_flight_details": lambda w: counters.with_passenger_counter(
+        db.replace(customers=w["customers"]))},
+        job_root(spark, "add_passengers", out_dir), base=db, added={"customers": mutations.added_passengers(db)})
+    return publish.read_back(spark, run, "secondary_flight_details").select(
+        "general_flight_num", "customers_in_airport")
 
 
 def remove_passengers(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
@@ -219,52 +228,49 @@ def remove_passengers(spark: SparkSession, path: str, out_dir: str | None = None
         "general_flight_num", "customers_in_airport")
 
 
-def _write_hangars(spark, db, hangars: DataFrame, job: str, out_dir: str | None) -> str:
-    """Write changed hangars, then airlines and counters recounted from the written hangars."""
-    return publish.write_table_set(spark, {
-        "hangars": hangars,
+def _write_hangars(spark, db, job: str, out_dir: str | None, hangars: DataFrame | None = None,
+                   added: DataFrame | None = None) -> str:
+    """Write changed or added hangars, then airlines and counters recounted from the written hangars."""
+    tables = {} if hangars is None else {"hangars": hangars}
+    return publish.write_table_set(spark, tables | {
         "airline": lambda w: counters.with_hangar_counter(db.replace(hangars=w["hangars"])),
         "hangar_counters": lambda w: counters.hangar_counter_by_code(db["airline"], w["hangars"])},
-        job_dir(spark, job, out_dir))
+        job_root(spark, job, out_dir), base=db, added={} if added is None else {"hangars": added})
 
 
 def apply_hangar_changes(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
     """Hangars after the feed's leases, releases and transfers, in feed order."""
     db = _db(spark, path)
-    run = _write_hangars(spark, db, mutations.apply_hangar_changes(db), "apply_hangar_changes", out_dir)
+    run = _write_hangars(spark, db, "apply_hangar_changes", out_dir, mutations.apply_hangar_changes(db))
     return publish.read_back(spark, run, "hangars")
 
 
 def add_hangars(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
     """Lease new hangars from the feed; return each airline's recounted hangar counter."""
     db = _db(spark, path)
-    added = mutations.added_hangars(db)
-    run = publish.write_table_set(spark, {"hangars_added": added}, job_dir(spark, "add_hangars", out_dir))
-    hangars = db["hangars"].unionByName(publish.read_back(spark, run, "hangars_added"))
-    return counters.hangar_counter_by_code(db["airline"], hangars)
+    run = _write_hangars(spark, db, "add_hangars", out_dir, added=mutations.added_hangars(db))
+    return publish.read_back(spark, run, "hangar_counters")
 
 
 def remove_hangars(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
     """Release hangars named by the feed; return each airline's recounted hangar counter."""
     db = _db(spark, path)
     hangars, _ = mutations.remove_hangars(db)
-    run = _write_hangars(spark, db, hangars, "remove_hangars", out_dir)
+    run = _write_hangars(spark, db, "remove_hangars", out_dir, hangars)
     return publish.read_back(spark, run, "hangar_counters")
 
 
 def insert_passenger_rows(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
     """Accept or reject each day's passenger inserts as one batch, in date order.
 
-    Per-date faults and the pairs of dates sharing an id are computed in Spark; both
-    are bounded by the number of dates, so they are brought to the driver to decide
-    acceptance in date order. Accepted rows are appended to customers, and the
-    counters of the departures each accepted batch touches are recounted after it.
+    Faults are found per row in Spark; what reaches the driver is one row per calendar date.
+    Accepted rows are appended to customers, and the counters of the departures each
+    accepted batch touches are recounted after it.
     """
     db = _db(spark, path)
     batches = [(r["batch_date"], r["rows_in_batch"], r["ok"]) for r in mutations.insert_batches(db).collect()]
-    edges = [(r["earlier"], r["later"]) for r in mutations.shared_id_edges(db).collect()]
-    accepted = mutations.accept_batches([(d, ok) for d, _, ok in batches], edges)
-    result = spark.createDataFrame([(d, n, accepted[d]) for d, n, _ in batches],
+    accepted = mutations.accept_batches(db, {date for date, _, ok in batches if ok})
+    result = spark.createDataFrame([(d, n, d in accepted) for d, n, _ in batches],
                                    "batch_date date, rows_in_batch bigint, accepted boolean")
     inserts = (mutations.changes_for(db["change_log"], "customers", ("insert",))
                .withColumn("batch_date", F.to_date("change_time")))
@@ -282,17 +288,59 @@ def insert_passenger_rows(spark: SparkSession, path: str, out_dir: str | None =
                                Window.partitionBy("general_flight_num").orderBy("batch_date")
                                .rowsBetween(Window.unboundedPreceding, 0))).cast("int"))
                .select("batch_date", "general_flight_num", "customers_in_airport"))
-    run = publish.write_table_set(spark, {"customers_added": new_rows, "counters_after_batch": running,
-                                          "batches": result}, job_dir(spark, "insert_passenger_rows", out_dir))
+    run = publish.write_table_set(spark, {
+        "counters_after_batch": running, "batches": result,
+        "secondary_flight_details": lambda w: counters.with_passenger_counter(db.replace(customers=w["customers"]))},
+        job_root(spark, "insert_passenger_rows", out_dir), base=db, added={"customers": new_rows})
     return publish.read_back(spark, run, "batches")
 
 
+def run_airport_operations(spark: SparkSession, path: str, as_of: str | dt.datetime = "2026-06-09 12:00:00",
+                           previous: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Apply the whole change feed, then drop expired departures; return both counters.
+
+    Passenger changes come first, then hangars, then take-off times, then the purge by
+    ``as_of``, each on the tables that the one before left. All changed tables are committed
+    together, so a run that fails leaves the earlier state. ``previous`` is the folder of
+    earlier runs to go on from: the newest one's tables are taken, and of the feed under
+    ``path`` only the changes that no run before has taken, however low their ``seq``. Every
+    ``seq`` on the feed counts as taken, whether its change was applied or skipped.
+    """
+    feed = _db(spark, path)["change_log"]
+    start = _db(spark, path if previous is None else previous)
+    if TAKEN_CHANGES in start.all_folders():
+        feed = feed.join(start[TAKEN_CHANGES], "seq", "left_anti").select(*feed.columns)
+    kept, changed_hangars = mutations.operations(start.replace(change_log=feed), as_of)
+    departures = kept.pop("secondary_flight_details")
+    run = publish.write_table_set(spark, {
+        **kept, "hangars": changed_hangars,
+        "secondary_flight_details": lambda w: counters.with_passenger_counter({**w, "secondary_flight_details": departures}),
+        "airline": lambda w: counters.with_hangar_counter({"airline": start["airline"], "hangars": w["hangars"]})},
+        job_root(spark, "run_airport_operations", out_dir), base=start,
+        added={TAKEN_CHANGES: feed.select("seq").distinct()})
+    return counters.stored_counters(publish.read_back(spark, run, "secondary_flight_details"),
+                                    publish.read_back(spark, run, "airline"))
+
+
+def repair_airport_tables(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Write the nine tables with misspelt references mended and exact copies of rows dropped.
+
+    Returns per table the rows read, the references mended, the copies removed and the rows
+    written. ``load_airport_tables`` can read the result from this job's folder.
+    """
+    db = _db(spark, path)
+    tables, mended = repair.repair_tables(db)
+    run = publish.write_table_set(spark, {**tables, "repairs": lambda w: repair.repair_summary(db, w, mended)},
+                                  job_root(spark, "repair_airport_tables", out_dir), base=db)
+    return publish.read_back(spark, run, "repairs")
+
+
 def coerce_passenger_rows(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
     """Convert passenger text; rows that fail are also written apart with their text."""
     customers = _db(spark, path)["customers"]
     rejected_text = customers.where(ingest.passenger_text_fails())
     publish.write_table_set(spark, {"rejected_customers": rejected_text},
-                            job_dir(spark, "coerce_passenger_rows", out_dir))
+                            job_root(spark, "coerce_passenger_rows", out_dir))
     return ingest.coerce_passenger_rows(customers)
 
 
@@ -302,7 +350,7 @@ def retype_terminal_type(spark: SparkSession, path: str, out_dir: str | None = N
     result = evolution.retype_column(db["terminal"], "terminal_type")
     if result.where("rejected").isEmpty():
         publish.write_table_set(spark, {"terminal": result.drop("rejected")},
-                                job_dir(spark, "retype_terminal_type", out_dir))
+                                job_root(spark, "retype_terminal_type", out_dir))
     return result
 
 

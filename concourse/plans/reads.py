@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from concourse.operators import approx, counters, entitlements, history, itineraries, mutations, reports
 from concourse.sources.ingest import fill_defaults
+from concourse.sources.publish import open_tables
 from concourse.sources.tables import Tables, scan_table
 
 
 def _db(spark: SparkSession, path: str) -> Tables:
-    return Tables(spark, path)
+    return open_tables(spark, path)
 
 
 def scan_terminal(spark: SparkSession, path: str) -> DataFrame:

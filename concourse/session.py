@@ -85,10 +85,15 @@ def new_run_id() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def job_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
-    """Folder for one run of ``job``: ``<out_dir or shared>/<job>/<run id>``."""
+def job_root(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
+    """The folder that holds all runs of ``job``: ``<out_dir or shared>/<job>``."""
     base = (out_dir or os.path.join(shared_dir(spark), "concourse")).rstrip("/")
-    return f"{base}/{job}/{new_run_id()}"
+    return f"{base}/{job}"
+
+
+def job_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
+    """A new folder for one run of ``job``: ``<out_dir or shared>/<job>/<run id>``."""
+    return f"{job_root(spark, job, out_dir)}/{new_run_id()}"
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:

@@ -1,11 +1,11 @@
 """Writing table sets, publishing them by name, and exporting itineraries.
 
-Writes never overwrite or delete: each run writes into a folder of its own, and a
-set of tables becomes visible only when a commit record naming the run is appended
-to ``<root>/_commits`` after every table was written. Readers take the newest
-committed run, so a failed run leaves nothing half-visible and an earlier run stays
-readable until a newer one commits (a multi-table write with all-or-nothing effect,
-for a single writer, without a table format).
+Every job has one root folder and writes each run into a new folder below it, so nothing
+is overwritten or deleted. A set of tables becomes visible only when its commit record is
+appended to ``<root>/_commits`` after every table was written. The record names the folders
+of each table: new ones for what the run wrote, the earlier ones for what it left alone, and
+both for a table that it appended to. A failed run leaves nothing half-visible, and the next
+job opens the root like any folder of tables (``open_tables``). One writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -14,27 +14,36 @@ import datetime as dt
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concourse.session import new_run_id
+from concourse.sources.tables import Tables, read_folders
 
 # Independent tables of one commit written at the same time.
 PARALLEL_WRITES = 4
-from concourse.sources.tables import Tables
+COMMIT_SCHEMA = "run string, committed_at timestamp_ntz, table_name string, folders array<string>"
 
 
 def write_table_set(spark: SparkSession, tables: Mapping[str, DataFrame | Callable], root: str,
-                    partition_by: Mapping[str, list[str]] | None = None) -> str:
+                    partition_by: Mapping[str, list[str]] | None = None, base: Tables | None = None,
+                    added: Mapping[str, DataFrame] | None = None) -> str:
     """Write every table into a new run folder under ``root``, then commit the run.
 
-    A table may be given as a function of the tables given as frames (read back
-    from the run folder), so a derived table such as a recounted counter is computed
-    from persisted rows instead of recomputing their whole plan; such functions run
-    in order after all frames are written.
+    A table may be given as a function of the tables written before it, so a derived table
+    such as a recounted counter is computed from persisted rows instead of recomputing their
+    whole plan; such functions run in order after all frames are written.
+
+    ``base`` is the database that the run started from. Its other tables belong to the
+    commit too, at the folders where they lie. ``added`` holds rows to append to tables of
+    ``base``: only they are written, and the table then consists of its old folders and the
+    new one.
     """
     root = root.rstrip("/")
     run = new_run_id()
+    added = dict(added or {})
+    folders = base.all_folders() if base is not None else {}
     written: dict[str, DataFrame] = {}
 
     def write(name: str, df: DataFrame) -> None:
@@ -43,35 +52,60 @@ def write_table_set(spark: SparkSession, tables: Mapping[str, DataFrame | Callab
             writer = writer.partitionBy(*partition_by[name])
         writer.parquet(f"{root}/{run}/{name}")
 
+    def note(name: str) -> None:
+        folders[name] = (folders.get(name, []) if name in added else []) + [f"{root}/{run}/{name}"]
+        written[name] = read_folders(spark, name, folders[name]) if name in added else \
+            spark.read.parquet(*folders[name])
+
     # Tables given as frames do not depend on each other: submit their jobs together
     # so small tables share the cluster instead of queueing one after another.
-    frames = {n: df for n, df in tables.items() if not callable(df)}
+    frames = {n: df for n, df in tables.items() if not callable(df)} | added
     with ThreadPoolExecutor(max_workers=min(PARALLEL_WRITES, max(1, len(frames)))) as pool:
         for future in [pool.submit(write, n, df) for n, df in frames.items()]:
             future.result()
     for name in frames:
-        written[name] = spark.read.parquet(f"{root}/{run}/{name}")
+        note(name)
     for name, make in tables.items():
         if callable(make):
             write(name, make(written))
-            written[name] = spark.read.parquet(f"{root}/{run}/{name}")
-    record = spark.createDataFrame(
-        [(run, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), ",".join(tables))],
-        "run string, committed_at timestamp_ntz, tables string")
+            note(name)
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    record = spark.createDataFrame([(run, now, name, places) for name, places in folders.items()], COMMIT_SCHEMA)
     record.coalesce(1).write.mode("append").parquet(f"{root}/_commits")
     return f"{root}/{run}"
 
 
+def committed_folders(spark: SparkSession, root: str) -> tuple[str, dict[str, list[str]]] | None:
+    """The newest committed run under ``root`` and each table's folders, or None without a commit."""
+    try:
+        commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{root.rstrip('/')}/_commits")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    newest = commits.groupBy("run").agg(F.collect_list(F.struct("table_name", "folders")).alias("tables")) \
+        .orderBy(F.desc("run")).first()
+    if newest is None:
+        return None
+    return newest["run"], {table["table_name"]: list(table["folders"]) for table in newest["tables"]}
+
+
 def latest_run(spark: SparkSession, root: str) -> str:
     """Folder of the newest committed run under ``root``."""
-    root = root.rstrip("/")
-    (run,) = spark.read.parquet(f"{root}/_commits").agg(F.max("run")).first()
-    if run is None:
+    found = committed_folders(spark, root)
+    if found is None:
         raise FileNotFoundError(f"no committed run under {root}")
-    return f"{root}/{run}"
+    return f"{root.rstrip('/')}/{found[0]}"
+
+
+def open_tables(spark: SparkSession, path: str) -> Tables:
+    """The tables under ``path``: of the newest run if it is a job's root, else one file or folder each."""
+    found = committed_folders(spark, path)
+    return Tables(spark, path) if found is None else Tables(spark, None, folders=found[1])
 
 
 def read_table_set(spark: SparkSession, root: str, names: list[str]) -> dict[str, DataFrame]:
+    """Tables of the newest committed run with all the columns that were written."""
     run = latest_run(spark, root)
     return {name: spark.read.parquet(f"{run}/{name}") for name in names}
 
@@ -152,8 +186,3 @@ def export_by_date(spark: SparkSession, itineraries: DataFrame, root: str) -> tu
     written = spark.read.parquet(f"{run_dir}/itineraries")
     counts = written.groupBy("take_off_date").agg(F.count(F.lit(1)).alias("rows_written"))
     return run_dir, counts
-
-
-def committed_tables(spark: SparkSession, root: str, names: list[str]) -> Tables:
-    """The newest committed run under ``root`` as a database of the given tables."""
-    return Tables(spark, None, read_table_set(spark, root, names))
