@@ -127,38 +127,49 @@ def _uncovered(starts: np.ndarray, distances: np.ndarray, runs: list[tuple[int,
     return open_seeds
 
 
-def find_runs(words: np.ndarray, longest: int) -> list[tuple[int, int, int]]:
-    """(start, length, period) of every maximal run; no text has more than ``longest`` words.
+def find_runs(words: np.ndarray, borders: np.ndarray) -> list[tuple[int, int, int]]:
+    """(start, length, period) of every maximal run; a text ends at each of the ``borders``.
 
     A run has at least 24 words and three periods, and its period is the smallest it has.
+    Only texts long enough for a period are searched for it.
     """
     runs: list[tuple[int, int, int]] = []
-    least = 1
+    lengths = np.diff(borders, prepend=0)
+    longest = int(lengths.max(initial=0))
+    least, most = 1, 2 * FIRST_BLOCK - 1
     while LEAST_PERIODS * least <= longest:
-        most = min(2 * least - 1, longest // LEAST_PERIODS)
-        block = min(max(least, FIRST_BLOCK), LARGEST_BLOCK)
-        spacing = max(least, FIRST_BLOCK)
-        starts = np.arange(0, len(words) - block - least + 1, spacing)
-        at, distance = repeats_of_blocks(words, starts, block, least, most)
-        order = np.lexsort((distance, at))
-        at, distance = at[order], distance[order]
-        seeds = _uncovered(at, distance, runs)
-        order = np.lexsort((at[seeds], distance[seeds]))
-        end, last = -1, 0
-        for start, period in zip(at[seeds][order].tolist(), distance[seeds][order].tolist()):
-            if start + period >= len(words) or period == last and start + period < end:
-                continue
-            after = _reaches(words, start, period, 1)
-            before = _reaches(words, start - 1, period, -1) if after and start else 0
-            length = before + after + period
-            if after:
-                end, last = start + after + period, period
-            if length >= max(LEAST_LENGTH, LEAST_PERIODS * period):
-                runs.append((start - before, length, period))
-        least *= 2
+        spacing = (most + 1) // 2
+        block = min(spacing, LARGEST_BLOCK)
+        starts = np.arange(0, len(words), spacing)
+        text = np.searchsorted(borders, starts, "right")
+        fits = (starts + block + least < borders[text]) & (lengths[text] > LEAST_PERIODS * least)
+        at, distance = repeats_of_blocks(words, starts[fits], block, least, most)
+        # Within a range of periods that ends before its double, no period is a multiple of another.
+        for low in (1, 2, 4, 8) if least == 1 else (least,):
+            ranged = (distance >= low) & (distance < 2 * low)
+            _extend(words, at[ranged], distance[ranged], runs)
+        least, most = most + 1, 2 * most + 1
     return runs
 
 
+def _extend(words: np.ndarray, at: np.ndarray, distance: np.ndarray, runs: list[tuple[int, int, int]]) -> None:
+    """Adds the runs that grow from these seeds to ``runs``."""
+    order = np.lexsort((distance, at))
+    at, distance = at[order], distance[order]
+    seeds = _uncovered(at, distance, runs)
+    order = np.lexsort((at[seeds], distance[seeds]))
+    end, last = -1, 0
+    for start, period in zip(at[seeds][order].tolist(), distance[seeds][order].tolist()):
+        if start + period >= len(words) or period == last and start + period < end:
+            continue
+        after = _reaches(words, start, period, 1)
+        if after:
+            before = _reaches(words, start - 1, period, -1) if start else 0
+            end, last = start + after + period, period
+            if before + end - start >= max(LEAST_LENGTH, LEAST_PERIODS * period):
+                runs.append((start - before, before + end - start, period))
+
+
 def runs_of_texts(texts: list[bytes]) -> Iterator[tuple[list[dict], str]]:
     """Each text's runs by start and period, and its words without the repeated periods."""
     numbers = defaultdict(count().__next__)
@@ -167,7 +178,7 @@ def runs_of_texts(texts: list[bytes]) -> Iterator[tuple[list[dict], str]]:
     for i, words in enumerate(split):
         parts += [np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)), np.array([-1 - i])]
     offsets = np.cumsum([0] + [len(words) + 1 for words in split])
-    found = sorted(find_runs(np.concatenate(parts), max(map(len, split)))) if parts else []
+    found = sorted(find_runs(np.concatenate(parts), offsets[1:])) if parts else []
     own = defaultdict(list)
     for text, run in zip(np.searchsorted(offsets, [run[0] for run in found], "right") - 1, found):
         own[int(text)].append((run[0] - int(offsets[text]), *run[1:]))

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from concourse.operators.counters import bookings_per_departure, bookings_per_flight, passengers_per_departure
 from concourse.functions.parse import strict_timestamp
-from concourse.functions.time import wall_seconds
 from concourse.session import bounded_broadcast
 
 DEPARTURE_COLUMNS = ["general_flight_num", "next_destination", "terminal_number", "gate_number",
@@ -207,45 +206,6 @@ def terminal_occupancy_by_hour(db: Mapping[str, DataFrame]) -> DataFrame:
     return hours.withColumn("present", F.sum(F.col("entered") - F.col("departed")).over(so_far))
 
 
-def _bucket(ts, seconds: int):
-    """Index of the fixed ``seconds``-long bucket holding a zone-less timestamp."""
-    return F.floor(wall_seconds(ts) / seconds).cast("long")
-
-
-def gate_conflicts(db: Mapping[str, DataFrame], bucket_hours: int = 4) -> DataFrame:
-    """Pairs of departures boarding at the same terminal and gate at overlapping times.
-
-    Boarding windows are cut into fixed time buckets and joined on (terminal, gate,
-    bucket), so the candidates for a departure are only those at its gate in the
-    same few hours, however many departures a gate has in total. A pair is emitted
-    only from the bucket holding its overlap start, so no de-duplication is needed.
-    """
-    seconds = bucket_hours * 3600
-    d = (db["secondary_flight_details"]
-         .where(F.col("terminal_number").isNotNull() & F.col("gate_number").isNotNull()
-                & F.col("boarding_time_start").isNotNull() & F.col("boarding_time_end").isNotNull()
-                & (F.col("boarding_time_start") <= F.col("boarding_time_end")))
-         .select("terminal_number", "gate_number", "general_flight_num",
-                 F.col("boarding_time_start").alias("s"), F.col("boarding_time_end").alias("e")))
-    bucketed = d.withColumn("bucket", F.explode(F.sequence(_bucket(F.col("s"), seconds),
-                                                          _bucket(F.col("e"), seconds))))
-    a = bucketed.select(*[F.col(c).alias(f"a_{c}") for c in bucketed.columns])
-    b = bucketed.select(*[F.col(c).alias(f"b_{c}") for c in bucketed.columns])
-    overlap_start = F.greatest("a_s", "b_s")
-    joined = a.join(b, (F.col("a_terminal_number") == F.col("b_terminal_number"))
-                    & (F.col("a_gate_number") == F.col("b_gate_number"))
-                    & (F.col("a_bucket") == F.col("b_bucket"))
-                    & (F.col("a_general_flight_num") < F.col("b_general_flight_num"))
-                    & (F.col("a_s") < F.col("b_e")) & (F.col("b_s") < F.col("a_e")))
-    return (joined.where(_bucket(overlap_start, seconds) == F.col("a_bucket"))
-            .select(F.col("a_terminal_number").alias("terminal_number"),
-                    F.col("a_gate_number").alias("gate_number"),
-                    F.col("a_general_flight_num").alias("departure_a"),
-                    F.col("b_general_flight_num").alias("departure_b"),
-                    overlap_start.alias("overlap_start"),
-                    F.least("a_e", "b_e").alias("overlap_end")))
-
-
 TOTAL_GATES_SQL = "SELECT CAST(SUM(number_of_gates) AS BIGINT) AS total_gates_in_airport FROM terminal"
 STAFF_PER_JOB_SQL = "SELECT job_type, COUNT(*) AS people_in_department FROM staff GROUP BY job_type"
 STAFF_PER_TERMINAL_SQL = ("SELECT terminal_number, COUNT(*) AS people_in_terminal "
@@ -351,22 +311,6 @@ SELECT general_flight_num, 'ends_after_take_off', boarding_time_start, boarding_
 FROM secondary_flight_details WHERE boarding_time_end > take_off_time
 """
 
-GATE_CONFLICTS_SQL = """
-WITH d AS (
-  SELECT * FROM secondary_flight_details
-  WHERE terminal_number IS NOT NULL AND gate_number IS NOT NULL
-    AND boarding_time_start IS NOT NULL AND boarding_time_end IS NOT NULL
-    AND boarding_time_start <= boarding_time_end)
-SELECT a.terminal_number, a.gate_number, a.general_flight_num AS departure_a,
-       b.general_flight_num AS departure_b,
-       greatest(a.boarding_time_start, b.boarding_time_start) AS overlap_start,
-       least(a.boarding_time_end, b.boarding_time_end) AS overlap_end
-FROM d a JOIN d b
-  ON a.terminal_number = b.terminal_number AND a.gate_number = b.gate_number
- AND a.general_flight_num < b.general_flight_num
- AND a.boarding_time_start < b.boarding_time_end AND b.boarding_time_start < a.boarding_time_end
-"""
-
 TERMINAL_OCCUPANCY_BY_HOUR_SQL = """
 WITH stays AS (
   SELECT d.terminal_number, d.take_off_time,

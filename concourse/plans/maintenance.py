@@ -17,7 +17,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from concourse.operators import counters, integrity, itineraries, mutations, repair
+from concourse.operators import counters, gates, integrity, itineraries, mutations, repair
 from concourse.plans.reads import _db
 from concourse.session import job_root
 from concourse.sources import evolution, ingest, load, publish
@@ -335,6 +335,17 @@ def repair_airport_tables(spark: SparkSession, path: str, out_dir: str | None =
     return publish.read_back(spark, run, "repairs")
 
 
+def resolve_gate_conflicts(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Give departures that share a gate at overlapping times other gates; write the departures with them."""
+    db = _db(spark, path)
+    departures = db["secondary_flight_details"]
+    run = publish.write_table_set(spark, {
+        "new_gates": gates.resolve_gate_conflicts(db),
+        "secondary_flight_details": lambda w: gates.with_new_gates(departures, w["new_gates"])},
+        job_root(spark, "resolve_gate_conflicts", out_dir), base=db)
+    return publish.read_back(spark, run, "new_gates")
+
+
 def coerce_passenger_rows(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
     """Convert passenger text; rows that fail are also written apart with their text."""
     customers = _db(spark, path)["customers"]

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from concourse.operators import approx, counters, entitlements, history, itineraries, mutations, reports
+from concourse.operators import approx, counters, entitlements, gates, history, itineraries, mutations, reports
 from concourse.sources.ingest import fill_defaults
 from concourse.sources.publish import open_tables
 from concourse.sources.tables import Tables, scan_table
@@ -190,7 +190,7 @@ def boarding_window_anomalies(spark: SparkSession, path: str) -> DataFrame:
 
 def gate_conflicts(spark: SparkSession, path: str) -> DataFrame:
     """Pairs of departures boarding at the same gate at overlapping times."""
-    return reports.gate_conflicts(_db(spark, path))
+    return gates.gate_conflicts(_db(spark, path))
 
 
 def approx_distinct_passengers_per_nationality(spark: SparkSession, path: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from concourse.operators import counters, entitlements, itineraries, mutations, reports
+from concourse.operators import counters, entitlements, gates, itineraries, mutations, reports
 from concourse.plans import maintenance, reads
 from concourse.sources import ingest
 from airport_tables import assert_same_rows, duck
@@ -43,7 +43,7 @@ CASES = [
     (reads.unassigned_staff, reports.UNASSIGNED_STAFF_SQL),
     (reads.deletable_airlines, reports.DELETABLE_AIRLINES_SQL),
     (reads.boarding_window_anomalies, reports.BOARDING_WINDOW_ANOMALIES_SQL),
-    (reads.gate_conflicts, reports.GATE_CONFLICTS_SQL),
+    (reads.gate_conflicts, gates.GATE_CONFLICTS_SQL),
     (reads.terminal_occupancy_by_hour, reports.TERMINAL_OCCUPANCY_BY_HOUR_SQL),
     (reads.reschedule_notices, mutations.RESCHEDULE_NOTICES_SQL),
     (reads.privilege_usage_review, entitlements.PRIVILEGE_USAGE_REVIEW_SQL),

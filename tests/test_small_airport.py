@@ -11,7 +11,7 @@ import datetime as dt
 
 import pytest
 
-from concourse.operators import counters, itineraries, mutations, reports
+from concourse.operators import counters, gates, itineraries, mutations, reports
 from concourse.operators.changes import hangar_id_of
 from concourse.sources.schemas import AIRPORT_TABLES, CHANGE_LOG
 from concourse.sources.tables import Tables
@@ -65,7 +65,7 @@ def test_reports(airfield):
         [("G1", 3), ("G2", 1), ("G3", 0), ("G4", 0)]
     assert rows(reports.unassigned_staff(airfield), "employee_id") == [(7003,)]
     assert rows(reports.deletable_airlines(airfield), "name_abbr") == [("IDL",)]
-    assert rows(reports.gate_conflicts(airfield), "departure_a", "departure_b", "overlap_start", "overlap_end") == \
+    assert rows(gates.gate_conflicts(airfield), "departure_a", "departure_b", "overlap_start", "overlap_end") == \
         [("G1", "G2", at(10, 8, 30), at(10, 8, 40))]
 
 
