@@ -13,13 +13,8 @@ def wall_seconds(ts: Column | str) -> Column:
     return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
 
 
-def as_instant(ts: Column | str) -> Column:
-    """The wall-clock value read as a UTC instant: an event-time column for watermarks."""
-    return F.timestamp_seconds(wall_seconds(ts))
-
-
 def wall_clock(instant: Column | str) -> Column:
-    """Inverse of ``as_instant``: the UTC reading of an instant as a wall-clock timestamp."""
+    """The UTC reading of an instant as a wall-clock timestamp."""
     instant = F.col(instant) if isinstance(instant, str) else instant
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return F.timestamp_add("SECOND", F.unix_seconds(instant), epoch)
