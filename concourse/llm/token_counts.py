@@ -9,6 +9,7 @@ character. Counts of all sections therefore add up to the document's own.
 from __future__ import annotations
 
 import os
+import re
 from base64 import b64decode
 from collections.abc import Iterator, Sequence
 
@@ -22,17 +23,34 @@ from concourse.llm.common import documents, whole_text
 
 #: How the vocabulary's authors split a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: A run of blanks this long is encoded apart: the split pattern would try each of its ends.
+LONG_BLANKS = re.compile(r"[^\S\x1c-\x1f]{5000,}")
 OUTPUT = "field string, section int, start int, end int, n_tokens long"
 
 
-def load_encoding(ranks: bytes) -> tiktoken.Encoding:
+def load_encoding(ranks: bytes, split_pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     """An encoding from the lines of a rank file: a token in base64 and its rank."""
     lines = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, special_tokens={},
+    return tiktoken.Encoding("ranks", pat_str=split_pattern, special_tokens={},
                              mergeable_ranks={b64decode(token): int(rank) for token, rank in lines})
 
 
-def section_counts(parts: Sequence[str], encoding: tiktoken.Encoding, widths: np.ndarray) -> list[tuple]:
+def encode_text(text: str, encoding: tiktoken.Encoding, unsplit: tiktoken.Encoding) -> list[int]:
+    """The ids of a whole text, however many blanks follow one another.
+
+    Of a run of blanks the split pattern makes one piece, but leaves the last blank to the
+    word behind it. A very long piece goes to ``unsplit``, the same encoding without a pattern.
+    """
+    ids, done = [], 0
+    for run in LONG_BLANKS.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += encoding.encode_ordinary(text[done:run.start()]) + unsplit.encode_ordinary(text[run.start():end])
+        done = end
+    return ids + encoding.encode_ordinary(text[done:])
+
+
+def section_counts(parts: Sequence[str], encoding: tiktoken.Encoding, widths: np.ndarray,
+                   unsplit: tiktoken.Encoding) -> list[tuple]:
     """(field, section, start, end, tokens) for the lines of each part of one document.
 
     The parts are encoded together, each ended by a line break if another follows. Starts
@@ -43,7 +61,7 @@ def section_counts(parts: Sequence[str], encoding: tiktoken.Encoding, widths: np
         return [(0, 0, 0, 0, 0)]
     raw = np.frombuffer(text.encode(), np.uint8)
     characters = np.cumsum((raw & 0xC0) != 0x80) - 1
-    ids = np.asarray(encoding.encode_ordinary(text))
+    ids = np.asarray(encode_text(text, encoding, unsplit))
     first = characters[np.cumsum(widths[ids]) - widths[ids]]
     breaks = characters[np.flatnonzero(raw == 10)] + 1
     opens = np.cumsum([0, *(len(part) + 1 for part in parts[:-1])])
@@ -65,10 +83,10 @@ def token_counts(docs: DataFrame, ranks: bytes, fields: Sequence[str] = ("text",
     names = list(fields)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(held.value)
+        encoding, unsplit = load_encoding(held.value), load_encoding(held.value, r"(?s:.+)")
         widths = np.array([len(encoding.decode_single_token_bytes(i)) for i in range(encoding.n_vocab)])
         for batch in batches:
-            found = [section_counts([part.as_py() for part in parts], encoding, widths)
+            found = [section_counts([part.as_py() for part in parts], encoding, widths, unsplit)
                      for parts in zip(*batch.columns[1:])]
             rows = np.repeat(np.arange(len(found)), [len(sections) for sections in found])
             columns = list(zip(*(section for sections in found for section in sections))) or [()] * 5
