@@ -12,12 +12,12 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from concourse.llm.common import documents, saved, whole_text
 from concourse.llm.exact_dedup import one_of_each
-from concourse.session import shared_dir
+from concourse.session import bounded_broadcast, new_run_id
 
 
 class Rule(NamedTuple):
@@ -45,39 +45,26 @@ MORE_RULES = (
 )
 RULES = BASE_RULES + MORE_RULES
 SPANS = "array<struct<start:int,order:int,end:int,kind:string>>"
-LEDGER = "secret_ledger"
 
 
-def spans_of(rule: Rule, order: int, text: str = "text") -> Column:
-    """The leftmost matches that do not overlap, as positions in code points.
-
-    Matches and the stretches between them alternate, so running sums of their lengths are
-    the positions.
-    """
-    pattern = F.lit(rule.pattern)
-    found = F.regexp_extract_all(text, pattern, F.lit(0))
-    value = F.regexp_extract_all(text, pattern, F.lit(rule.group))
+def matches_of(rule: Rule, order: int, text: str = "text") -> Column:
+    """The leftmost matches that do not overlap, each with its length and that of the gap before it."""
+    found = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
+    value = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group))
     steps = F.zip_with(F.zip_with(found, F.split(text, rule.pattern), lambda m, gap: F.struct(
-        F.char_length(m).alias("m"), F.char_length(gap).alias("gap"))), value,
-        lambda step, v: F.struct(step["m"].alias("m"), step["gap"].alias("gap"), F.char_length(v).alias("v")))
-    used = F.filter(steps, lambda step: step["m"].isNotNull())
-
-    def add(spans: Column, step: Column) -> Column:
-        start = F.coalesce(F.get(spans, F.size(spans) - 1)["end"], F.lit(0)) + step["gap"]
-        return F.concat(spans, F.array(F.struct(start.alias("start"), step["v"].alias("v"),
-                                                (start + step["m"]).alias("end"))))
-
-    placed = F.aggregate(used, F.array().cast("array<struct<start:int,v:int,end:int>>"), add)
-    kept = F.transform(F.filter(placed, lambda s: s["v"] >= rule.least), lambda s: F.struct(
-        s["start"].alias("start"), F.lit(order).alias("order"), s["end"].alias("end"), F.lit(rule.kind).alias("kind")))
-    return F.when(F.col(text).rlike(rule.pattern), kept).otherwise(F.array()).cast(SPANS)
+        F.char_length(m).alias("m"), F.char_length(gap).alias("gap"))), value, lambda step, v: F.struct(
+            F.lit(order).alias("order"), F.lit(rule.kind).alias("kind"), step["m"].alias("length"), step["gap"].alias("gap"),
+            (F.char_length(v) >= rule.least).alias("sound")))
+    return F.when(F.col(text).rlike(rule.pattern), F.filter(steps, lambda step: step["length"].isNotNull()))
 
 
 def scan_new_contents(versions: DataFrame, ledger: DataFrame | None = None, rules: Sequence[Rule] = RULES,
                       text_column: str = "text") -> DataFrame:
     """New ledger rows: ``blob``, ``rules`` that searched it just now, and their ``spans``.
 
-    Null texts are the empty content. Only the text is read.
+    Null texts are the empty content. Only hashes are compared with the ledger; texts that it
+    knows stay where they are. Matches and the gaps between them alternate, so running sums
+    of their lengths are the positions in code points. Only the text is read.
     """
     text = whole_text(f"`{text_column}`")
     contents = versions.select(text.alias("text"), F.sha2(text, 256).alias("blob"))
@@ -86,23 +73,28 @@ def scan_new_contents(versions: DataFrame, ledger: DataFrame | None = None, rule
         due = one_of_each(contents, "blob", F.col("blob")).withColumn("rules", names)
     else:
         done = ledger.groupBy("blob").agg(F.array_distinct(F.flatten(F.collect_list("rules"))).alias("done"))
-        lacking = contents.join(done, "blob", "left") \
-            .withColumn("rules", F.array_except(names, F.coalesce("done", F.array().cast("array<string>")))) \
-            .filter(F.size("rules") > 0).drop("done")
-        due = one_of_each(saved(lacking, "unscanned_contents"), "blob", F.col("blob"))
-    searched = [F.when(F.array_contains("rules", rule.name), spans_of(rule, order)).otherwise(F.array().cast(SPANS))
-                for order, rule in enumerate(rules)]
-    return due.select("blob", "rules", F.concat(*searched).alias("spans"))
-
-
-def earlier_ledger(spark: SparkSession) -> DataFrame | None:
+        lacking = saved(contents.select("blob").distinct().join(done, "blob", "left")
+                        .select("blob", F.array_except(names, F.coalesce("done", F.array().cast("array<string>"))).alias("rules"))
+                        .filter(F.size("rules") > 0), "unscanned_contents")
+        due = one_of_each(contents.join(bounded_broadcast(lacking), "blob"), "blob", F.col("blob"))
+    none = F.array().cast("array<struct<order:int,kind:string,length:int,gap:int,sound:boolean>>")
+    matches = F.concat(*(F.coalesce(F.when(F.array_contains("rules", rule.name), matches_of(rule, order)), none)
+                         for order, rule in enumerate(rules)))
+    rows = due.select("blob", "rules", F.posexplode_outer(matches).alias("at", "match")).repartition("blob")
+    end = F.sum(F.col("match.gap") + F.col("match.length")).over(Window.partitionBy("blob", "match.order").orderBy("at")).cast("int")
+    span = F.when(F.col("match.sound"), F.struct((end - F.col("match.length")).alias("start"), "match.order", end.alias("end"), "match.kind"))
+    return rows.select("blob", "rules", span.alias("span")).groupBy("blob", "rules") \
+        .agg(F.collect_list("span").cast(SPANS).alias("spans"))
+
+
+def read_ledger(spark: SparkSession, folder: str) -> DataFrame | None:
     """The ledger rows of all runs so far, or None before the first.
 
     Each run adds a folder of its own, so runs side by side do not disturb each other.
     """
     try:
         return spark.read.schema(f"blob string, rules array<string>, spans {SPANS}") \
-            .option("recursiveFileLookup", "true").parquet(f"{shared_dir(spark)}/concourse/{LEDGER}")
+            .option("recursiveFileLookup", "true").parquet(folder)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -125,11 +117,21 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def document_secrets(spark: SparkSession, path: str) -> DataFrame:
-    """Counts and positions of secrets in every document; only texts new to the ledger are searched."""
+def document_secrets(spark: SparkSession, path: str, ledger: str | None = None) -> DataFrame:
+    """Counts and positions of secrets in every document.
+
+    ``ledger`` is the folder of a ledger to go on with: only texts new to it are searched, and
+    they are added to it. Without one, every text is searched.
+    """
     docs = documents(spark, path).select("doc_id", "text")
-    earlier = earlier_ledger(spark)
-    added = saved(scan_new_contents(docs, earlier), LEDGER)
+    earlier = None if ledger is None else read_ledger(spark, ledger)
+    new = scan_new_contents(docs, earlier)
+    if ledger is None:
+        added = saved(new, "secret_ledger")
+    else:
+        folder = f"{ledger.rstrip('/')}/{new_run_id()}"
+        new.write.parquet(folder)
+        added = read_ledger(spark, folder)
     found = findings(docs, added if earlier is None else earlier.unionByName(added))
     base = F.filter("spans", lambda s: s["order"] < len(BASE_RULES))
 
