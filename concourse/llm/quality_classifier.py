@@ -12,7 +12,8 @@ difference between the two labels. That list, a fixed megabyte, is all that task
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -20,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from concourse.llm.common import documents, saved, whole_text, words
+from concourse.llm.common import documents, saved, whole_text
 from concourse.session import bounded_broadcast
 
 BUCKETS = 1 << 18
@@ -29,21 +30,26 @@ AGAIN = BUCKETS - 1
 CACHED_WORDS = 300_000
 
 
-def word_features(word: str) -> list[int]:
+def word_features(word: bytes) -> list[int]:
     """The hashes of a word and of its character n-grams, with < and > as its ends."""
-    marked = f"<{word}>"
+    marked = f"<{word.decode()}>"
     parts = {marked} | {marked[i:i + n] for n in GRAM_SIZES for i in range(len(marked) - n + 1)}
-    return [crc32(part.encode("utf-8", "surrogatepass")) % BUCKETS for part in parts]
+    return [crc32(part.encode()) % BUCKETS for part in parts]
 
 
-def text_features(tokens: list[str]) -> list[int]:
-    """The features of all words; a word that follows itself has only the shared one."""
-    return [f for last, word in zip([None, *tokens], tokens) for f in ([AGAIN] if word == last else word_features(word))]
+def text_bag(text: str, features: Callable[[bytes], list[int]] = word_features) -> tuple[np.ndarray, np.ndarray]:
+    """The features of all words of a text and how often each occurs.
+
+    Words end at ASCII blanks. A word that follows itself has only the one shared feature.
+    """
+    tokens = text.encode().split()
+    found = [f for last, word in zip([None, *tokens], tokens) for f in ([AGAIN] if word == last else features(word))]
+    return np.unique(np.array(found, np.int32), return_counts=True)
 
 
-def train(texts: list[list[str]], labels: list[int], dimensions: int = 16, epochs: int = 6, rate: float = 0.2,
+def train(bags: list[tuple[np.ndarray, np.ndarray]], labels: list[int], dimensions: int = 16, epochs: int = 6, rate: float = 0.2,
           seed: int = 0) -> np.ndarray:
-    """Learn from tokenised texts; returns each bucket's share in the score's logit.
+    """Learn from the features of texts; returns each bucket's share in the score's logit.
 
     The last entry is the layer's bias. Both labels weigh the same, however rare one is.
     With one label only, or no text, every score is the share of label 1.
@@ -53,8 +59,6 @@ def train(texts: list[list[str]], labels: list[int], dimensions: int = 16, epoch
     share = np.bincount(target, minlength=2) / max(1, len(target))
     if share.min() == 0:
         return np.append(np.zeros(BUCKETS, np.float32), np.float32(20 * (share[1] - share[0])))
-    bags = [np.unique(np.array(text_features(text), np.int64),
-                      return_counts=True) for text in texts]
     vectors = random.uniform(-1, 1, (BUCKETS, dimensions)).astype(np.float32) / dimensions
     layer, bias = np.zeros((2, dimensions), np.float32), np.zeros(2, np.float32)
     seen, seen_layer = np.full(BUCKETS, 1e-8, np.float32), 1e-8
@@ -83,12 +87,12 @@ def score_batches(batches: Iterator[pd.DataFrame], shares: np.ndarray) -> Iterat
 
     The sum of a word's shares is kept for later texts, for a bounded number of words.
     """
-    known: dict[str, tuple[float, int]] = {}
+    known: dict[bytes, tuple[float, int]] = {}
     again, bias = float(shares[AGAIN]), float(shares[-1])
 
     def logit(text: str | None) -> float:
         total, count, last = 0.0, 0, None
-        for word in (text or "").split():
+        for word in (text or "").encode().split():
             if word == last:
                 total += again
                 count += 1
@@ -109,31 +113,36 @@ def score_batches(batches: Iterator[pd.DataFrame], shares: np.ndarray) -> Iterat
         yield pd.DataFrame({"doc_id": batch["doc_id"], "score": 1 / (1 + np.exp(-logits))})
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, sample_documents: int, sample_words: int) -> DataFrame:
-    """``words`` and ``quality`` of a fixed random choice of labelled documents.
+def labelled_bags(docs: DataFrame, labels: DataFrame, sample_documents: int) -> DataFrame:
+    """``features``, ``counts`` and ``quality`` of a fixed random choice of labelled documents.
 
-    Of a long text, stretches of twenty words spread over its whole length are taken.
+    Whole texts are read. Each becomes its features where it lies, so a very long one brings
+    no more than the table of features has rows.
     """
-    chosen = labels.filter("quality in (0, 1)").select("doc_id", "quality") \
+    def bags(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        features = lru_cache(CACHED_WORDS)(word_features)
+        for batch in batches:
+            found = [text_bag(text, features) for text in batch.pop("text")]
+            yield batch.assign(features=[bag[0] for bag in found], counts=[bag[1] for bag in found])
+
+    chosen = labels.filter("quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("quality")) \
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_documents)
-    stride = F.greatest(F.ceil(F.size("words") / sample_words), F.lit(1))
-    texts = saved(docs.select("doc_id", words(whole_text()).alias("words")).join(bounded_broadcast(chosen), "doc_id")
-                  .withColumn("stride", stride), "labelled_texts")
-    taken = F.filter("words", lambda word, i: F.floor(i / 20) % F.col("stride") == 0)
-    return texts.select("doc_id", taken.alias("words"), "quality").orderBy("doc_id")
+    texts = docs.select("doc_id", whole_text().alias("text")).join(bounded_broadcast(chosen), "doc_id")
+    schema = texts.select("doc_id", "quality").withColumns({name: F.array().cast("array<bigint>") for name in ("features", "counts")})
+    return saved(texts.select("doc_id", "quality", "text").mapInPandas(bags, schema.schema), "labelled_features").orderBy("doc_id")
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, sample_documents: int = 2_000,
-                  sample_words: int = 400) -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame, sample_documents: int = 2_000) -> DataFrame:
     """``doc_id`` and ``score``, the chance that a document has ``quality`` 1.
 
-    ``labels`` has ``doc_id`` and ``quality``; at most ``sample_documents`` of its rows and
-    about ``sample_words`` words of each are learned from. Null and empty texts score by the
-    layer's bias alone. A repeated row returns as often as it came. Only the text is scored;
-    other columns are not read.
+    ``labels`` has ``doc_id`` and ``quality``; at most ``sample_documents`` of its rows are
+    learned from, each with its whole text. Null and empty texts score by the layer's bias
+    alone. A repeated row returns as often as it came. Only the text is scored; other columns
+    are not read.
     """
-    sample = labelled_sample(docs, labels, sample_documents, sample_words).collect()
-    shares = train([row["words"] for row in sample], [row["quality"] for row in sample])
+    sample = labelled_bags(docs, labels, sample_documents).collect()
+    shares = train([(np.array(row["features"], np.int64), np.array(row["counts"])) for row in sample],
+                   [row["quality"] for row in sample])
     held = docs.sparkSession.sparkContext.broadcast(shares)
     schema = docs.select("doc_id").withColumn("score", F.lit(0.0)).schema
     return docs.select("doc_id", "text").mapInPandas(lambda batches: score_batches(batches, held.value), schema)
