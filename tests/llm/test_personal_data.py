@@ -5,13 +5,16 @@ All names, addresses and numbers are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
+import os
 import random
 import re
 from itertools import combinations
 
 import pytest
 
-from concourse.llm.personal_data import (KINDS, OTHER, SpanField, base_spans, passes_luhn, personal_data, spans_of, train)
+from concourse.llm.personal_data import (KINDS, OTHER, SpanField, base_spans, document_personal_data, passes_luhn,
+                                          personal_data, spans_of, train)
 
 PATTERNS = (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]")
@@ -110,3 +113,16 @@ def test_rows_of_a_table(spark):
                   for r in personal_data(docs).collect()), key=str)
     assert got == sorted(((i, base_spans(text or "")) for i, text, _ in rows), key=str)
     assert personal_data(docs.limit(0)).collect() == []
+
+
+def test_digests_of_all_documents(spark):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    texts = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{path}/documents.parquet").collect()}
+    rows = document_personal_data(spark, path).collect()
+    assert sorted(r["doc_id"] for r in rows) == sorted(texts)
+    for row in rows:
+        base = base_spans(texts[row["doc_id"]])
+        listed = [f"{KINDS[kind]}:{start}:{end}" for start, kind, end in base]
+        assert row[1:5] == tuple(sum(kind == k for _, kind, _ in base) for k in range(4))
+        assert row["base_sha256"] == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert set(listed) <= {s for s in row["spans"].split(",") if s}
