@@ -347,6 +347,17 @@ def _find(batches: Iterator[pa.RecordBatch], field: SpanField) -> Iterator[pa.Re
         yield pa.record_batch({"id": batch.column("id"), "spans": pa.array(found, pa.list_(kind))})
 
 
+def _sample(texts: DataFrame, size: int) -> list[str]:
+    """About ``size`` different texts with an at sign or several digits, the same ones each time.
+
+    They are chosen by hash where they lie, so little more than the sample is ever moved.
+    """
+    marked = texts.filter(F.col("text").rlike("@|[0-9][0-9 ().-]{5}")).select("text")
+    share = (size << 40) // max(size, marked.count())
+    chosen = marked.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < share).distinct()
+    return [row["text"] for row in chosen.orderBy(F.xxhash64("text"), "text").limit(size).collect()]
+
+
 def personal_data(docs: DataFrame, sample_documents: int = 1_000, sample_characters: int = 20_000,
                   id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: id and its ``spans``, by start and then kind.
@@ -359,9 +370,7 @@ def personal_data(docs: DataFrame, sample_documents: int = 1_000, sample_charact
     null id stays null. Other columns are not read.
     """
     texts = docs.select(F.col(f"`{id_column}`").alias("id"), whole_text(f"`{text_column}`").alias("text"))
-    sample = texts.filter((F.length("text") <= sample_characters) & F.col("text").rlike("@|[0-9][0-9 ().-]{5}")) \
-        .select("text").orderBy(F.xxhash64("text"), "text").limit(sample_documents)
-    field = train([row["text"] for row in sample.collect()])
+    field = train(_sample(texts.filter(F.length("text") <= sample_characters), sample_documents))
     schema = f"id {texts.schema['id'].dataType.simpleString()}, spans {SPANS}"
     return texts.mapInArrow(partial(_find, field=field), schema).withColumnRenamed("id", id_column)
 
