@@ -13,13 +13,14 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from concourse.operators import counters, gates, integrity, itineraries, mutations, repair
+from concourse.operators import counters, gates, integrity, itineraries, merging, mutations, repair
 from concourse.plans.reads import _db
-from concourse.session import job_root
+from concourse.session import job_dir, job_root
 from concourse.sources import evolution, ingest, load, publish
 from concourse.sources.schemas import AIRPORT_TABLES
 from concourse.sources.tables import TAKEN_CHANGES, Tables
@@ -335,6 +336,65 @@ def repair_airport_tables(spark: SparkSession, path: str, out_dir: str | None =
     return publish.read_back(spark, run, "repairs")
 
 
+def merge_airlines(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Merge airlines listed under shared names or codes; their flights and hangars follow.
+
+    Writes the three tables and the codes replaced. Returns per airline its rows before, and
+    the flights and hangars that refer to it.
+    """
+    db = _db(spark, path)
+    merged, replaced = merging.merged_airlines(db["airline"])
+    run = publish.write_table_set(spark, {
+        "airline": merged.drop("airline_rows"), "replaced_codes": replaced,
+        "flight_details": merging.with_new_codes(db["flight_details"], replaced),
+        "hangars": merging.with_new_codes(db["hangars"], replaced),
+        "merged_airlines": lambda w: merging.airline_references(merged, w["flight_details"], w["hangars"])},
+        job_root(spark, "merge_airlines", out_dir), base=db)
+    return publish.read_back(spark, run, "merged_airlines")
+
+
+def latest_passenger_records(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Write customers with the latest record of each passenger; superseded rows go to a table of their own."""
+    db = _db(spark, path)
+    kept, superseded = merging.latest_passenger_records(db["customers"])
+    run = publish.write_table_set(spark, {"customers": kept, "superseded_customers": superseded},
+                                  job_root(spark, "latest_passenger_records", out_dir), base=db)
+    return publish.read_back(spark, run, "customers")
+
+
+def rebuild_airport_database(spark: SparkSession, path: str, as_of: str | dt.datetime = "2026-06-09 12:00:00",
+                             out_dir: str | None = None, namespace: str = "airport_rebuilt") -> DataFrame:
+    """From raw tables to a published database: repair, merge, load, apply the change feed, purge, publish.
+
+    Every step reads what the one before committed, all in one new folder. Hangar changes that
+    name a replaced airline code count for the new one. The published names change only in
+    the last step. Returns per table the rows given, loaded and published.
+    """
+    steps = job_dir(spark, "rebuild_airport_database", out_dir)
+    repair_airport_tables(spark, path, steps)
+    merge_airlines(spark, f"{steps}/repair_airport_tables", steps)
+    latest_passenger_records(spark, f"{steps}/merge_airlines", steps)
+    given, merged = _db(spark, path), _db(spark, f"{steps}/latest_passenger_records")
+    loaded = load_airport_tables(spark, f"{steps}/latest_passenger_records", steps, f"{namespace}_loaded")
+
+    replaced = publish.read_table_set(spark, f"{steps}/merge_airlines", ["replaced_codes"])["replaced_codes"]
+    feed = merged["change_log"]
+    hangar_changes = F.col("table_name") == "hangars"
+    feed = merging.with_new_codes(feed.where(hangar_changes), replaced, "ref_key").unionByName(
+        feed.where(~hangar_changes | hangar_changes.isNull()))
+    typed = publish.read_table_set(spark, f"{steps}/load_airport_tables", NINE)
+    publish.write_table_set(spark, {**typed, "customers": ingest.customers_as_text(typed["customers"]), "change_log": feed},
+                            f"{steps}/loaded")
+    run_airport_operations(spark, f"{steps}/loaded", as_of, out_dir=steps)
+    published = publish_airport_tables(spark, f"{steps}/run_airport_operations", steps, namespace)
+
+    read = [given[name].agg(F.count(F.lit(1)).alias("rows_read")).select(F.lit(name).alias("table_name"), "rows_read")
+            for name in NINE]
+    return (reduce(DataFrame.unionByName, read).join(loaded.select("table_name", "rows_loaded"), "table_name")
+            .join(published.select(F.col("object_name").alias("table_name"), F.col("row_count").alias("rows_published")),
+                  "table_name"))
+
+
 def resolve_gate_conflicts(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
     """Give departures that share a gate at overlapping times other gates; write the departures with them."""
     db = _db(spark, path)

@@ -93,6 +93,14 @@ def typed_customers(customers: DataFrame) -> DataFrame:
     })
 
 
+def customers_as_text(customers: DataFrame) -> DataFrame:
+    """Typed customers with phone and entry time as text again, as the stored table holds them."""
+    return customers.withColumns({
+        "customer_phone": F.col("customer_phone").cast("string"),
+        "date_time_entry": F.date_format("date_time_entry", "yyyy-MM-dd HH:mm:ss"),
+    })
+
+
 COERCE_PASSENGER_ROWS_SQL = """
 SELECT customer_id_number,
   CASE WHEN regexp_full_match(customer_phone, '[0-9]+')
