@@ -27,7 +27,7 @@ from concourse.llm.token_counts import read_vocabulary
 
 MARK = "▁"
 NEVER = float("inf")
-CACHED_WORDS = 600_000
+CACHED_WORDS = 200_000
 
 
 class PrefixEncoder:
