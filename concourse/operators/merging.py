@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from concourse.functions.parse import strict_timestamp
+from concourse.operators import rare_matches
 from concourse.session import checkpointed
 
 
@@ -27,13 +28,16 @@ def latest_passenger_records(customers: DataFrame) -> tuple[DataFrame, DataFrame
     """
     fields = [c for c in customers.columns if c != "customer_id_number"]
     folded_id = F.translate(F.trim("customer_id_number"), ascii_lowercase, ascii_uppercase)
+    named = customers.where("customer_id_number is not null").withColumn("folded_id", folded_id)
+    single, several = rare_matches.split_repeated(named, ["folded_id"])
     # A maximum is taken before the shuffle too, so an id sent very often stays small.
     latest = checkpointed(
-        customers.where("customer_id_number is not null").groupBy(folded_id.alias("folded_id"))
+        several.groupBy("folded_id")
         .agg(F.max(F.struct(strict_timestamp("date_time_entry").alias("entered"), *fields, "customer_id_number")).alias("row"))
         .select("folded_id", "row.*"))
-    kept = latest.withColumn("customer_id_number", F.col("folded_id")).select(*customers.columns)
-    return kept, customers.exceptAll(latest.select(*customers.columns))
+    kept = single.unionByName(latest.select(*single.columns)).withColumn("customer_id_number", F.col("folded_id"))
+    superseded = several.select(*customers.columns).exceptAll(latest.select(*customers.columns))
+    return kept.select(*customers.columns), superseded.unionByName(customers.where("customer_id_number is null"))
 
 
 def _groups(pairs: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from concourse.functions.keys import folded
+from concourse.operators import rare_matches
 from concourse.session import checkpointed
 from concourse.sources.schemas import AIRPORT_TABLES
 
@@ -46,14 +47,15 @@ def repair_tables(db: Mapping[str, DataFrame]) -> tuple[dict[str, DataFrame], Da
     """
     tables, mended = {}, []
     for name in AIRPORT_TABLES:
-        table = db[name]
+        spellings = {}
         for column in MENDED_REFERENCES.get(name, ()):
             fixes = checkpointed(corrections(db, name, column))
             mended.append(fixes.agg(F.coalesce(F.sum("n_rows"), F.lit(0)).alias("references_mended"))
                           .select(F.lit(name).alias("table_name"), "references_mended"))
-            table = (table.join(fixes.select(column, "spelling"), column, "left")
-                     .withColumn(column, F.coalesce("spelling", column)).select(*db[name].columns))
-        tables[name] = table.distinct()
+            spellings[column] = fixes.select(column, F.col("spelling").alias(f"{column}_spelling"))
+        table = rare_matches.left_join(db[name], *((fixes, [column]) for column, fixes in spellings.items())) \
+            .withColumns({column: F.coalesce(f"{column}_spelling", column) for column in spellings}) if spellings else db[name]
+        tables[name] = rare_matches.distinct(table.select(*db[name].columns))
     return tables, reduce(DataFrame.unionByName, mended)
 
 

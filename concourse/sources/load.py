@@ -4,9 +4,10 @@ Every row is tagged with the rules it breaks: a NULL or repeated key (all copies
 not only the later ones), a repeated unique name, a missing required value, an
 over-long text, an integer beyond int, passenger text that does not convert, and a
 non-NULL reference with no *loaded* parent. Parents are checked before children, so a
-passenger whose flight was quarantined is quarantined too. Repeated keys and names
-are found by grouped counts joined back as small key sets, never by windows over a
-key, so one very common key does not end up in a single task.
+passenger whose flight was quarantined is quarantined too. Repeated keys and names and
+references without a parent are found as key sets and joined back, never by windows over a
+key, so one very common key does not end up in a single task. Rows that are in none of
+these sets are not shuffled.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from concourse.functions.keys import any_null
+from concourse.operators import rare_matches
 from concourse.operators.integrity import domain_flags
 from concourse.session import checkpointed
 from concourse.sources.ingest import typed_customers
@@ -39,23 +41,22 @@ def _repeated(df: DataFrame, columns: list[str]) -> DataFrame:
 def tag_rows(df: DataFrame, spec: TableSpec, loaded: Mapping[str, DataFrame]) -> DataFrame:
     """``df`` plus ``rules``: array of 'rule:column' strings for every rule the row breaks."""
     key = list(spec.key)
-    tagged = df.join(_repeated(df, key).withColumnRenamed("_repeated", "_dup_key"), key, "left")
+    faults = [(_repeated(df, key).withColumnRenamed("_repeated", "_dup_key"), key)]
     marks = [F.when(any_null(key), F.lit("null_key:" + ",".join(key))),
              F.when(F.col("_dup_key"), F.lit("duplicate_key:" + ",".join(key)))]
     for column in spec.unique:
         flag = f"_dup_{column}"
-        tagged = tagged.join(_repeated(df, [column]).withColumnRenamed("_repeated", flag), column, "left")
+        faults.append((_repeated(df, [column]).withColumnRenamed("_repeated", flag), [column]))
         marks.append(F.when(F.col(flag), F.lit(f"duplicate_unique:{column}")))
     marks += [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in spec.required]
     marks += [F.when(cond, F.lit(f"{rule}:{col}")) for rule, col, cond in domain_flags(spec)]
     for i, fk in enumerate(spec.foreign_keys):
-        flag = f"_parent_{i}"
-        parents = (loaded[fk.parent].select(F.col(fk.parent_column).alias(flag + "_k"))
-                   .where(F.col(flag + "_k").isNotNull()).distinct()
-                   .withColumn(flag, F.lit(True)))
-        tagged = tagged.join(parents, tagged[fk.column] == parents[flag + "_k"], "left").drop(flag + "_k")
-        marks.append(F.when(F.col(fk.column).isNotNull() & F.col(flag).isNull(), F.lit(f"orphan:{fk.column}")))
-    return (tagged.withColumn("rules", F.array_compact(F.array(*marks)))
+        flag = f"_orphan_{i}"
+        parents = loaded[fk.parent].select(F.col(fk.parent_column).alias(fk.column))
+        faults.append((df.select(fk.column).where(F.col(fk.column).isNotNull()).distinct()
+                       .join(parents, fk.column, "left_anti").withColumn(flag, F.lit(True)), [fk.column]))
+        marks.append(F.when(F.col(flag), F.lit(f"orphan:{fk.column}")))
+    return (rare_matches.left_join(df, *faults).withColumn("rules", F.array_compact(F.array(*marks)))
             .select(*df.columns, "rules"))
 
 
