@@ -50,15 +50,19 @@ def left_join(rows: DataFrame, *others: tuple[DataFrame, list[str]]) -> DataFram
     return marked.where(~any_hit).select(*rows.columns).unionByName(matched, allowMissingColumns=True)
 
 
-def split_repeated(rows: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Rows that no other row equals in ``columns``, and the rest: all repeated rows and a few single ones."""
+def split_repeated(rows: DataFrame, columns: list[str], keep_filter: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Rows that no other row equals in ``columns``, and the rest: all repeated rows and a few single ones.
+
+    The filter is checkpointed at once, for results that are written apart, or else stays lazy.
+    """
     counted = F.xxhash64(*columns).bitwiseAND(F.lit((1 << COUNTED_BITS) - 1))
     repeated = rows.select(counted.alias("hash")).groupBy("hash").count().where("count > 1")
-    marked = _marked(rows, columns, checkpointed(_blocks(repeated)), "_hit")
+    blocks = checkpointed(_blocks(repeated)) if keep_filter else _blocks(repeated)
+    marked = _marked(rows, columns, blocks, "_hit")
     return marked.where(~F.col("_hit")).select(*rows.columns), marked.where("_hit").select(*rows.columns)
 
 
 def distinct(rows: DataFrame) -> DataFrame:
     """One of each of the rows, NULL counting as equal to NULL."""
-    single, several = split_repeated(rows, rows.columns)
+    single, several = split_repeated(rows, rows.columns, keep_filter=False)
     return single.unionByName(several.distinct())
